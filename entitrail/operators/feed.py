@@ -75,15 +75,18 @@ def advance_cursor(
     page: DataFrame,
     run_ts: dt.datetime,
     source: str = FEED_SOURCE,
+    old_id: int | None = None,
 ) -> DataFrame:
     """The cursor table after consuming ``page`` at ``run_ts``.
 
     A non-empty page moves the mark to the greater of the old mark (0 when
     NULL) and the page's largest id.  An empty page saves a non-NULL mark
     again with the new time and writes nothing for a NULL one.  Other
-    sources' rows are unchanged.
+    sources' rows are unchanged.  ``old_id`` saves reading the mark again
+    when the caller already has it.
     """
-    old_id, _ = cursor_mark(cursor, source)
+    if old_id is None:
+        old_id, _ = cursor_mark(cursor, source)
     page_max = page.agg(F.max("update_id")).first()[0]
     if page_max is not None:
         new_id = max(old_id or 0, page_max)

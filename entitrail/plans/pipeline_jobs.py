@@ -96,7 +96,7 @@ def entity_sync_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     elements, responses = _sync_inputs(spark, data_dir)
     for n in range(DAILY_RUNS):
         run_ts = DAILY_FIRST_TS + dt.timedelta(days=n)
-        sync_entities(store, elements, responses, run_ts, page_size=None, quarantine=True)
+        sync_entities(store, elements, responses, run_ts, page_size=None, quarantine=True).release()
     return store.read("entity_history")
 
 
@@ -111,7 +111,9 @@ def entity_sync_capped_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
             run = sync_entities(store, elements, responses, run_ts)
         except SyncFailed:
             break
-        if run.page_empty:
+        drained = run.page_empty
+        run.release()
+        if drained:
             break
         n += 1
     return store.read("entity_history")

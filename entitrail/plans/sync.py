@@ -36,15 +36,37 @@ class SyncFailed(RuntimeError):
 
 @dataclass
 class SyncRun:
+    """What one run did.  Counts are computed only when asked for."""
+
     run_ts: dt.datetime
-    updates: int
-    keys: int
-    loaded: int
-    page_empty: bool
+    page: DataFrame
+    keys_df: DataFrame
+    rows: DataFrame
     history: DataFrame | None
     staging: DataFrame | None
     cursor: DataFrame | None
 
+    @property
+    def updates(self) -> int:
+        return self.page.count()
+
+    @property
+    def keys(self) -> int:
+        return self.keys_df.count()
+
+    @property
+    def loaded(self) -> int:
+        return self.rows.count()
+
+    @property
+    def page_empty(self) -> bool:
+        return self.page.isEmpty()
+
+    def release(self) -> None:
+        """Drop the run's cached page and rows."""
+        self.page.unpersist()
+        self.rows.unpersist()
+
 
 def visible_updates(elements: DataFrame, run_ts: dt.datetime) -> DataFrame:
     """Feed updates as a run at ``run_ts`` sees them: from pages landed by then."""
@@ -84,13 +106,15 @@ def sync_entities(
     staging = store.read("entity_staging", before)
     history = store.read("entity_history", before)
 
+    last_id, _ = FD.cursor_mark(cursor)
     if page is None:
-        last_id, _ = FD.cursor_mark(cursor)
         pending = FD.pending_updates(visible_updates(elements, run_ts), last_id)
         page = FD.next_page(pending, page_size)
-    page = page.checkpoint()
+    # Each run's lineage starts from written tables, so caching (recomputed
+    # from that short lineage if an executor is lost) is enough here.
+    page = page.persist()
     keys = page.select("entity_id").distinct()
-    lookups = EN.lookup(keys, responses, run_ts).checkpoint()
+    lookups = EN.lookup(keys, responses, run_ts).persist()
 
     unusable = lookups.where(~F.col("usable"))
     if not quarantine:
@@ -112,19 +136,20 @@ def sync_entities(
             tag,
         )
 
-    rows = EN.staging_rows(lookups, run_ts).checkpoint()
+    rows = EN.staging_rows(lookups, run_ts).persist()
     new_staging = store.write("entity_staging", EN.upsert_staging(staging, rows), tag)
     new_history = store.write("entity_history", HI.merge(history, new_staging, run_ts), tag)
     new_cursor = None
     if write_cursor:
-        new_cursor = store.write("load_cursor", FD.advance_cursor(cursor, page, run_ts), tag)
-    n_updates = page.count()
+        new_cursor = store.write(
+            "load_cursor", FD.advance_cursor(cursor, page, run_ts, old_id=last_id), tag
+        )
+    lookups.unpersist()
     return SyncRun(
         run_ts=run_ts,
-        updates=n_updates,
-        keys=keys.count(),
-        loaded=rows.count(),
-        page_empty=n_updates == 0,
+        page=page,
+        keys_df=keys,
+        rows=rows,
         history=new_history,
         staging=new_staging,
         cursor=new_cursor,
