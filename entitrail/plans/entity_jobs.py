@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from entitrail.operators import entities as EN
-from entitrail.plans.feed_jobs import DEFAULT_RUN_TS, feed_after_cursor_all
+from entitrail.plans.feed_jobs import DEFAULT_RUN_TS, FEED_AFTER_CURSOR_ALL_SQL, feed_after_cursor_all
 from entitrail.session import run_folder
 from entitrail.sources.tables import TableStore, read_landed, read_stored
 
@@ -58,3 +58,126 @@ def staging_upsert(spark: SparkSession, data_dir: str, run_ts: dt.datetime = DEF
     staged = EN.upsert_staging(read_stored(spark, data_dir, "entity_staging"), rows)
     store = TableStore(spark, run_folder(spark, "staging_upsert"))
     return store.write("entity_staging", staged)
+
+
+# --- reference SQL (DuckDB, over the tables registered as views by name) ------
+
+# Distinct lookups with the quarantine reason, first match wins.
+_DOCS_SQL = """
+WITH r AS (SELECT DISTINCT request_key, status, body, received_at FROM entity_responses),
+d AS (
+  SELECT *, CASE WHEN is_obj THEN body END AS doc,
+         json_extract_string(CASE WHEN is_obj THEN body END, '$.registreringsdatoEnhetsregisteret') AS reg_text,
+         json_extract_string(CASE WHEN is_obj THEN body END, '$.slettedato') AS del_text
+  FROM (SELECT *, coalesce(CASE WHEN status = 200 AND json_valid(body) THEN json_type(body) = 'OBJECT' END, false) AS is_obj FROM r)
+)
+SELECT *,
+  CASE WHEN status NOT IN (200, 404, 410) THEN 'status'
+       WHEN status <> 200 THEN NULL
+       WHEN NOT is_obj THEN 'not_json'
+       WHEN json_extract_string(doc, '$.organisasjonsnummer') IS NULL THEN 'no_key'
+       WHEN (reg_text IS NOT NULL AND TRY_CAST(CASE WHEN regexp_full_match(reg_text, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN reg_text END AS DATE) IS NULL)
+         OR (del_text IS NOT NULL AND TRY_CAST(CASE WHEN regexp_full_match(del_text, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN del_text END AS DATE) IS NULL)
+         THEN 'bad_date' END AS reason
+FROM d
+"""
+
+# Lookups that cannot be loaded.
+RESPONSE_QUARANTINE_SQL = f"""
+SELECT request_key, status, received_at, reason FROM ({_DOCS_SQL}) WHERE reason IS NOT NULL
+"""
+
+# Each distinct lookup with its action.
+RESPONSE_ROUTING_SQL = """
+SELECT request_key, status, received_at,
+  CASE WHEN status = 200 THEN 'parse' WHEN status = 410 THEN 'tombstone' WHEN status = 404 THEN 'skip' ELSE 'fail' END AS action
+FROM (SELECT DISTINCT * FROM entity_responses)
+"""
+
+# Staging columns of one parsed document (``body`` in scope).
+_DOC_COLUMNS_SQL = """
+  json_extract_string(doc, '$.navn') AS name,
+  json_extract_string(doc, '$.organisasjonsform.kode') AS legal_form,
+  json_extract_string(doc, '$.naeringskode1.kode') AS industry_code,
+  json_extract_string(doc, '$.naeringskode1.beskrivelse') AS industry_desc,
+  coalesce(array_to_string(list_filter(from_json(json_extract(doc, '$.forretningsadresse.adresse'), '["VARCHAR"]'), lambda x: x IS NOT NULL), ', '), '') AS address,
+  json_extract_string(doc, '$.forretningsadresse.postnummer') AS postal_code,
+  json_extract_string(doc, '$.forretningsadresse.poststed') AS postal_place,
+  json_extract_string(doc, '$.forretningsadresse.kommunenummer') AS municipality,
+  TRY_CAST(json_extract(doc, '$.konkurs') AS BOOLEAN) AS bankrupt,
+  TRY_CAST(json_extract(doc, '$.underAvvikling') AS BOOLEAN) AS in_liquidation,
+  TRY_CAST(reg_text AS DATE) AS registered_on,
+  coalesce(json_extract_string(doc, '$.respons_klasse') = 'SlettetEnhet', false) OR del_text IS NOT NULL AS is_deleted,
+  TRY_CAST(del_text AS DATE) AS deleted_on
+"""
+
+# Every loadable 200 lookup flattened into the staging columns.
+ENTITY_NORMALIZE_SQL = f"""
+SELECT request_key, received_at, json_extract_string(doc, '$.organisasjonsnummer') AS entity_id,
+{_DOC_COLUMNS_SQL}
+FROM ({_DOCS_SQL}) WHERE status = 200 AND reason IS NULL
+"""
+
+# Deletion markers in 200 documents, and 410 Gone.
+ENTITY_DELETIONS_SQL = f"""
+SELECT json_extract_string(doc, '$.organisasjonsnummer') AS entity_id, received_at, status,
+       TRY_CAST(del_text AS DATE) AS deleted_on,
+       CASE WHEN json_extract_string(doc, '$.respons_klasse') = 'SlettetEnhet' AND del_text IS NOT NULL THEN 'both'
+            WHEN json_extract_string(doc, '$.respons_klasse') = 'SlettetEnhet' THEN 'class' ELSE 'date' END AS marker
+FROM ({_DOCS_SQL})
+WHERE status = 200 AND reason IS NULL
+  AND (json_extract_string(doc, '$.respons_klasse') = 'SlettetEnhet' OR del_text IS NOT NULL)
+UNION ALL
+SELECT request_key, received_at, status, NULL::DATE, 'gone' FROM ({_DOCS_SQL}) WHERE status = 410
+"""
+
+# 200 documents naming another company than requested.
+REDIRECTED_LOOKUPS_SQL = f"""
+SELECT request_key, json_extract_string(doc, '$.organisasjonsnummer') AS body_id, received_at
+FROM ({_DOCS_SQL})
+WHERE status = 200 AND is_obj AND json_extract_string(doc, '$.organisasjonsnummer') IS NOT NULL
+  AND json_extract_string(doc, '$.organisasjonsnummer') <> request_key
+"""
+
+
+def _lookup_sql(pending_sql: str, run_ts_sql: str) -> str:
+    return f"""
+WITH keys AS (SELECT DISTINCT entity_id FROM ({pending_sql})),
+docs AS ({_DOCS_SQL.replace("SELECT DISTINCT request_key, status, body, received_at FROM entity_responses",
+                            f"SELECT request_key, status, body, received_at FROM entity_responses WHERE received_at <= {run_ts_sql}")}),
+best AS (
+  SELECT *, row_number() OVER (PARTITION BY request_key ORDER BY received_at DESC, status DESC, body DESC NULLS LAST) AS rn
+  FROM docs WHERE request_key IN (SELECT entity_id FROM keys)
+)
+SELECT k.entity_id, b.status, b.received_at,
+       coalesce(b.status IN (404, 410) OR (b.status = 200 AND b.reason IS NULL), false) AS usable,
+       b.doc, b.reg_text, b.del_text
+FROM keys k LEFT JOIN (SELECT * FROM best WHERE rn = 1) b ON k.entity_id = b.request_key
+"""
+
+
+_RUN_TS_SQL = "TIMESTAMPTZ '2026-11-01 00:00:00+00'"
+_LOOKUP_SQL = _lookup_sql(FEED_AFTER_CURSOR_ALL_SQL, _RUN_TS_SQL)
+
+# The present lookup of every pending company.
+ENTITY_LOOKUP_SQL = f"SELECT entity_id, status, received_at, usable FROM ({_LOOKUP_SQL})"
+
+# Staging with the usable lookups of all pending companies upserted.
+STAGING_UPSERT_SQL = f"""
+WITH l AS ({_LOOKUP_SQL}),
+rows AS (
+  SELECT entity_id AS key, json_extract_string(doc, '$.organisasjonsnummer') AS entity_id, {_DOC_COLUMNS_SQL}
+  FROM l WHERE usable AND status = 200
+  UNION ALL
+  SELECT entity_id, entity_id, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, true, NULL
+  FROM l WHERE usable AND status = 410
+),
+won AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY entity_id ORDER BY key COLLATE "C" DESC) AS rn FROM rows) WHERE rn = 1)
+SELECT entity_id, name, legal_form, industry_code, industry_desc, address, postal_code, postal_place,
+       municipality, bankrupt, in_liquidation, registered_on, fetched_at, is_deleted, deleted_on
+FROM entity_staging WHERE entity_id NOT IN (SELECT entity_id FROM won)
+UNION ALL
+SELECT entity_id, name, legal_form, industry_code, industry_desc, address, postal_code, postal_place,
+       municipality, bankrupt, in_liquidation, registered_on, {_RUN_TS_SQL}, is_deleted, deleted_on
+FROM won
+"""
