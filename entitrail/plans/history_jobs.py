@@ -157,3 +157,122 @@ def table_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 __all__ = [n for n in dir() if not n.startswith("_") and n not in ("F", "T", "dt")]
+
+
+# --- reference SQL (DuckDB, over the tables registered as views by name) ------
+
+_HISTORY_COLS_SQL = (
+    "version_id, entity_id, name, legal_form, industry_code, address, postal_code, postal_place, "
+    "bankrupt, in_liquidation, valid_from, valid_to, is_current"
+)
+_CLOSED_COLS_SQL = (
+    "h.version_id, h.entity_id, h.name, h.legal_form, h.industry_code, h.address, h.postal_code, "
+    "h.postal_place, h.bankrupt, h.in_liquidation, h.valid_from, "
+    "TIMESTAMPTZ '2026-08-21 00:00:00+00' AS valid_to, false AS is_current"
+)
+
+# Open versions paired with their live staged row, with the differing columns.
+CHANGE_DETECT_SQL = """
+SELECT version_id, entity_id, changed FROM (
+  SELECT h.version_id, h.entity_id, list_filter([
+    CASE WHEN coalesce(h.name, '') <> coalesce(s.name, '') THEN 'name' END,
+    CASE WHEN coalesce(h.legal_form, '') <> coalesce(s.legal_form, '') THEN 'legal_form' END,
+    CASE WHEN coalesce(h.industry_code, '') <> coalesce(s.industry_code, '') THEN 'industry_code' END,
+    CASE WHEN coalesce(h.address, '') <> coalesce(s.address, '') THEN 'address' END,
+    CASE WHEN coalesce(h.postal_code, '') <> coalesce(s.postal_code, '') THEN 'postal_code' END,
+    CASE WHEN coalesce(h.postal_place, '') <> coalesce(s.postal_place, '') THEN 'postal_place' END,
+    CASE WHEN coalesce(h.bankrupt, false) <> coalesce(s.bankrupt, false) THEN 'bankrupt' END,
+    CASE WHEN coalesce(h.in_liquidation, false) <> coalesce(s.in_liquidation, false) THEN 'in_liquidation' END
+  ], lambda c: c IS NOT NULL) AS changed
+  FROM entity_history h JOIN entity_staging s ON h.entity_id = s.entity_id
+  WHERE h.is_current AND s.is_deleted = false
+) WHERE len(changed) > 0
+""".replace("changed FROM (", "changed AS changed_columns FROM (")
+
+# Open versions of companies staged as deleted, closed at the run time.
+SCD2_CLOSE_DELETED_SQL = f"""
+SELECT {_CLOSED_COLS_SQL} FROM entity_history h
+WHERE h.is_current AND h.entity_id IN (SELECT entity_id FROM entity_staging WHERE is_deleted)
+"""
+
+# Open versions named by change detection, closed at the run time.
+SCD2_CLOSE_CHANGED_SQL = f"""
+SELECT {_CLOSED_COLS_SQL} FROM entity_history h
+WHERE h.version_id IN (SELECT version_id FROM ({CHANGE_DETECT_SQL}))
+"""
+
+# The open versions.
+HISTORY_CURRENT_SQL = f"SELECT {_HISTORY_COLS_SQL} FROM entity_history WHERE is_current"
+
+# Versions valid at 2026-06-30T00:00:00Z.
+HISTORY_AS_OF_SQL = f"""
+SELECT {_HISTORY_COLS_SQL} FROM entity_history
+WHERE valid_from <= TIMESTAMPTZ '2026-06-30 00:00:00+00'
+  AND (valid_to IS NULL OR TIMESTAMPTZ '2026-06-30 00:00:00+00' < valid_to)
+"""
+
+# Per company and issue, the versions involved.  Overlap pairs rows of one
+# company, which is fine for a reference but not for the job itself.
+HISTORY_INTEGRITY_SQL = """
+WITH h AS (SELECT *, coalesce(valid_to, TIMESTAMPTZ '9999-12-31 00:00:00+00') AS end_ts FROM entity_history)
+SELECT entity_id, 'multiple_open' AS issue, count(*) AS versions FROM h WHERE is_current
+GROUP BY entity_id HAVING count(*) > 1
+UNION ALL
+SELECT entity_id, 'flag_mismatch', count(*) FROM h
+WHERE (is_current AND valid_to IS NOT NULL) OR (NOT is_current AND valid_to IS NULL) GROUP BY entity_id
+UNION ALL
+SELECT entity_id, 'empty_interval', count(*) FROM h WHERE valid_to <= valid_from GROUP BY entity_id
+UNION ALL
+SELECT a.entity_id, 'overlap', count(DISTINCT a.version_id) FROM h a JOIN h b
+  ON a.entity_id = b.entity_id AND a.version_id <> b.version_id
+ AND a.valid_from < b.end_ts AND b.valid_from < a.end_ts
+ AND a.end_ts > a.valid_from AND b.end_ts > b.valid_from
+GROUP BY a.entity_id
+"""
+
+# Changes per tracked column over consecutive versions.
+ATTRIBUTE_CHANGE_COUNTS_SQL = """
+WITH p AS (SELECT a.*, b.name AS b_name, b.legal_form AS b_legal_form, b.industry_code AS b_industry_code,
+                  b.address AS b_address, b.postal_code AS b_postal_code, b.postal_place AS b_postal_place,
+                  b.bankrupt AS b_bankrupt, b.in_liquidation AS b_in_liquidation
+           FROM entity_history a JOIN entity_history b ON a.entity_id = b.entity_id AND a.valid_to = b.valid_from)
+SELECT 'name' AS column_name, count(*) FILTER (WHERE coalesce(name, '') <> coalesce(b_name, '')) AS changes FROM p
+UNION ALL SELECT 'legal_form', count(*) FILTER (WHERE coalesce(legal_form, '') <> coalesce(b_legal_form, '')) FROM p
+UNION ALL SELECT 'industry_code', count(*) FILTER (WHERE coalesce(industry_code, '') <> coalesce(b_industry_code, '')) FROM p
+UNION ALL SELECT 'address', count(*) FILTER (WHERE coalesce(address, '') <> coalesce(b_address, '')) FROM p
+UNION ALL SELECT 'postal_code', count(*) FILTER (WHERE coalesce(postal_code, '') <> coalesce(b_postal_code, '')) FROM p
+UNION ALL SELECT 'postal_place', count(*) FILTER (WHERE coalesce(postal_place, '') <> coalesce(b_postal_place, '')) FROM p
+UNION ALL SELECT 'bankrupt', count(*) FILTER (WHERE coalesce(bankrupt, false) <> coalesce(b_bankrupt, false)) FROM p
+UNION ALL SELECT 'in_liquidation', count(*) FILTER (WHERE coalesce(in_liquidation, false) <> coalesce(b_in_liquidation, false)) FROM p
+"""
+
+# Old-layout staging brought up to date.
+SCHEMA_ADD_COLUMNS_SQL = """
+SELECT entity_id, name, legal_form, industry_code, industry_desc, address, postal_code, postal_place,
+       municipality, bankrupt, in_liquidation, registered_on, fetched_at, false AS is_deleted, NULL::DATE AS deleted_on
+FROM entity_staging
+"""
+
+# Key, required-column and open-version violations.
+CONSTRAINT_VIOLATIONS_SQL = """
+SELECT 'entity_staging' AS table_name, 'null_key' AS rule, NULL::VARCHAR AS key_value, NULL::VARCHAR AS column_name, count(*) AS rows
+FROM entity_staging WHERE entity_id IS NULL HAVING count(*) > 0
+UNION ALL SELECT 'entity_staging', 'duplicate_key', entity_id, NULL, count(*) FROM entity_staging
+WHERE entity_id IS NOT NULL GROUP BY entity_id HAVING count(*) > 1
+UNION ALL SELECT 'entity_history', 'null_key', NULL, NULL, count(*) FROM entity_history WHERE version_id IS NULL HAVING count(*) > 0
+UNION ALL SELECT 'entity_history', 'duplicate_key', CAST(version_id AS VARCHAR), NULL, count(*) FROM entity_history
+WHERE version_id IS NOT NULL GROUP BY version_id HAVING count(*) > 1
+UNION ALL SELECT 'entity_history', 'null_required', CAST(version_id AS VARCHAR), c, count(*) FROM (
+  SELECT version_id, 'entity_id' AS c FROM entity_history WHERE entity_id IS NULL
+  UNION ALL SELECT version_id, 'valid_from' FROM entity_history WHERE valid_from IS NULL
+  UNION ALL SELECT version_id, 'is_current' FROM entity_history WHERE is_current IS NULL) GROUP BY 3, 4
+UNION ALL SELECT 'entity_history', 'multiple_open', entity_id, NULL, count(*) FROM entity_history
+WHERE is_current GROUP BY entity_id HAVING count(*) > 1
+UNION ALL SELECT 'group_edges', 'null_key', NULL, NULL, count(*) FROM group_edges
+WHERE parent_id IS NULL OR child_id IS NULL HAVING count(*) > 0
+UNION ALL SELECT 'group_edges', 'duplicate_key', parent_id || '|' || child_id, NULL, count(*) FROM group_edges
+WHERE parent_id IS NOT NULL AND child_id IS NOT NULL GROUP BY parent_id, child_id HAVING count(*) > 1
+UNION ALL SELECT 'load_cursor', 'null_key', NULL, NULL, count(*) FROM load_cursor WHERE source IS NULL HAVING count(*) > 0
+UNION ALL SELECT 'load_cursor', 'duplicate_key', source, NULL, count(*) FROM load_cursor
+WHERE source IS NOT NULL GROUP BY source HAVING count(*) > 1
+"""
