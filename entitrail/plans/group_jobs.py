@@ -83,3 +83,113 @@ def group_member_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_group_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated number of companies reachable from each top company."""
     return H.approx_group_reach(_edges(spark, data_dir))
+
+
+# --- reference SQL (DuckDB, over the tables registered as views by name) ------
+
+# Each edge's basis read as a percentage.
+SHARE_PARSE_SQL = r"""
+WITH d AS (SELECT parent_id, child_id, basis,
+                  regexp_replace(coalesce(basis, '100'), '[^0-9.]', '', 'g') AS digits FROM group_edges),
+p AS (SELECT *, CASE WHEN regexp_full_match(digits, '[0-9]*\.?[0-9]*') AND regexp_matches(digits, '[0-9]')
+                     THEN TRY_CAST(digits AS DECIMAL(12, 6)) END AS pct FROM d)
+SELECT parent_id, child_id, basis, pct, digits <> '' AND pct IS NULL AS malformed FROM p
+"""
+
+# Parents that are nobody's child.
+GROUP_ROOTS_SQL = """
+SELECT DISTINCT parent_id AS root_id FROM group_edges
+WHERE parent_id NOT IN (SELECT child_id FROM group_edges)
+"""
+
+# Every simple path from every root, with the product of shares as a fraction.
+_TRACED_SQL = f"""
+WITH RECURSIVE e AS (
+  SELECT DISTINCT parent_id, child_id, CAST(pct / 100 AS DECIMAL(12, 8)) AS factor FROM ({SHARE_PARSE_SQL})
+),
+p(root_id, node_id, level, ids, frac) AS (
+  SELECT root_id, root_id, 0, [root_id], CAST(1 AS DECIMAL(33, 20)) FROM ({GROUP_ROOTS_SQL})
+  UNION ALL
+  SELECT p.root_id, e.child_id, p.level + 1, list_append(p.ids, e.child_id),
+         TRY_CAST(p.frac * e.factor AS DECIMAL(33, 20))
+  FROM p JOIN e ON p.node_id = e.parent_id
+  WHERE NOT list_contains(p.ids, e.child_id)
+)
+SELECT root_id, node_id, CAST(level AS INTEGER) AS level, array_to_string(ids, ' > ') AS path, ids, frac FROM p
+"""
+
+# Every ownership path.
+GROUP_PATHS_SQL = f"SELECT root_id, node_id, level, path FROM ({_TRACED_SQL})"
+
+# Every path with its compounded share.
+GROUP_SHARES_SQL = f"""
+SELECT root_id, node_id, level, path, CAST(round(frac * 100, 2) AS DECIMAL(13, 2)) AS cumulative_pct
+FROM ({_TRACED_SQL})
+"""
+
+# First 30 paths in report order.
+PATHS_PREVIEW_SQL = f"""
+WITH s AS ({GROUP_SHARES_SQL})
+SELECT CAST(row_number() OVER (ORDER BY root_id COLLATE "C", level, node_id COLLATE "C", path COLLATE "C") AS INTEGER) AS rank,
+       root_id, node_id, level, path, cumulative_pct,
+       CAST(greatest((SELECT count(*) FROM s) - 30, 0) AS BIGINT) AS rows_left
+FROM s ORDER BY rank LIMIT 30
+"""
+
+# Per company and top company: routes, nearest level, largest share.
+ULTIMATE_PARENTS_SQL = f"""
+SELECT node_id, root_id, count(*) AS paths, min(level) AS min_level, max(cumulative_pct) AS max_pct
+FROM ({GROUP_SHARES_SQL}) WHERE level >= 1 GROUP BY node_id, root_id
+"""
+
+# Companies that no path reaches.
+ROOTLESS_NODES_SQL = f"""
+SELECT node_id FROM (SELECT parent_id AS node_id FROM group_edges UNION SELECT child_id FROM group_edges)
+WHERE node_id NOT IN (SELECT node_id FROM ({GROUP_PATHS_SQL}))
+"""
+
+# Steps from a path's end back onto the path.
+DROPPED_CYCLE_STEPS_SQL = f"""
+SELECT DISTINCT t.root_id, t.path, e.child_id
+FROM ({_TRACED_SQL}) t JOIN group_edges e ON t.node_id = e.parent_id
+WHERE list_contains(t.ids, e.child_id)
+"""
+
+# Children with two or more owners.
+MULTI_PARENT_CHILDREN_SQL = """
+WITH e AS (SELECT DISTINCT parent_id, child_id, basis FROM group_edges)
+SELECT child_id, count(DISTINCT parent_id) AS parents,
+       list(parent_id ORDER BY parent_id COLLATE "C", basis) AS parent_ids,
+       list(basis ORDER BY parent_id COLLATE "C", basis) AS bases
+FROM e GROUP BY child_id HAVING count(DISTINCT parent_id) >= 2
+"""
+
+# Companies, paths and depth per top company.
+GROUP_SIZES_SQL = f"""
+SELECT root_id, count(DISTINCT node_id) AS companies, count(*) AS paths, max(level) AS max_level
+FROM ({GROUP_PATHS_SQL}) GROUP BY root_id
+"""
+
+# Undirected components by iterated minimum label.
+GROUP_COMPONENTS_SQL = """
+WITH RECURSIVE u AS (
+  SELECT parent_id AS a, child_id AS b FROM group_edges UNION SELECT child_id, parent_id FROM group_edges
+),
+reach(node_id, other) AS (
+  SELECT a, a FROM u
+  UNION
+  SELECT r.node_id, u.b FROM reach r JOIN u ON r.other = u.a
+),
+lab AS (SELECT node_id, min(other COLLATE "C") AS component_id FROM reach GROUP BY node_id)
+SELECT node_id, component_id, count(*) OVER (PARTITION BY component_id) AS size FROM lab
+"""
+
+# Member counts per top company.
+GROUP_MEMBER_STATUS_SQL = f"""
+WITH m AS (SELECT DISTINCT root_id, node_id FROM ({GROUP_PATHS_SQL}) WHERE level >= 1),
+o AS (SELECT entity_id, bool_or(coalesce(bankrupt, false)) AS b, bool_or(coalesce(in_liquidation, false)) AS l
+      FROM entity_history WHERE is_current GROUP BY entity_id)
+SELECT root_id, count(*) AS members, count(*) FILTER (WHERE o.b) AS bankrupt,
+       count(*) FILTER (WHERE o.l) AS in_liquidation, count(*) FILTER (WHERE o.entity_id IS NULL) AS no_open_version
+FROM m LEFT JOIN o ON m.node_id = o.entity_id GROUP BY root_id
+"""
