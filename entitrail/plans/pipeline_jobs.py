@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from entitrail.operators import trees as TR
 from entitrail.plans.refresh import ownership_report, refresh_groups
-from entitrail.plans.sync import SyncFailed, prepared_elements, seeded_store, sync_entities
+from entitrail.plans.sync import SyncFailed, catch_up_daily, prepared_elements, seeded_store, sync_entities
 from entitrail.session import run_folder
 from entitrail.sources.landed import latest_per_key
 from entitrail.sources.tables import read_landed, read_stored
@@ -94,10 +94,7 @@ def entity_sync_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catch-up replay: one uncapped sync per day, each seeing only what had landed."""
     store = seeded_store(spark, run_folder(spark, "entity_sync_daily"), data_dir)
     elements, responses = _sync_inputs(spark, data_dir)
-    for n in range(DAILY_RUNS):
-        run_ts = DAILY_FIRST_TS + dt.timedelta(days=n)
-        sync_entities(store, elements, responses, run_ts, page_size=None, quarantine=True).release()
-    return store.read("entity_history")
+    return catch_up_daily(store, elements, responses, DAILY_FIRST_TS, DAILY_RUNS)
 
 
 def entity_sync_capped_backlog(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -87,3 +87,22 @@ def test_history_stream_replay_equals_clean_run(spark, tmp_path, feed_landing):
     assert stops and got == want
     names = sorted((r[1], r[2]) for r in got)
     assert names == [(A, "Første"), (A, "Nytt navn"), (B, "Andre")]
+
+
+def test_daily_catch_up_resumes_after_stop(spark, tmp_path, feed_landing):
+    from entitrail.plans.sync import catch_up_daily, prepared_elements
+
+    pages = spark.read.schema(schemas.LANDED).parquet(feed_landing)
+    responses = landed(spark, [
+        (A, 200, company(A, "Første"), "2026-09-01 12:00:00"),
+        (B, 200, company(B, "Andre"), "2026-09-01 12:00:00"),
+        (A, 200, company(A, "Nytt navn"), "2026-09-02 12:00:00"),
+    ])
+    elements = prepared_elements(pages)
+    first = at("2026-09-02 00:00:00")
+    clean = seeded(spark, tmp_path / "clean")
+    want = rows_of(catch_up_daily(clean, elements, responses, first, 3))
+    store = seeded(spark, tmp_path / "stopped")
+    catch_up_daily(store, elements, responses, first, 1)  # stops after the first run
+    assert rows_of(catch_up_daily(store, elements, responses, first, 3)) == want
+    assert rows_of(store.read("load_cursor"), "last_id") == [(7,)]
