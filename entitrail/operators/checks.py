@@ -117,3 +117,29 @@ def require_clean(df: DataFrame, table: str) -> None:
     bad = violations(df, table).limit(5).collect()
     if bad:
         raise ConstraintError(f"{table} violates its constraints: {[r.asDict() for r in bad]}")
+
+
+def first_violation(df: DataFrame, table: str):
+    """One key or required-column violation of ``df``, or None, in a single pass.
+
+    Groups by the key once: a group with more than one row, a NULL key or a
+    NULL required column is a violation.  The open-version rule is left to
+    :func:`violations`, since stored history may already break it.
+    """
+    key = TABLE_KEYS[table]
+    nulls = [F.max(F.col(c).isNull().cast("int")).alias(f"_null_{c}") for c in REQUIRED[table]]
+    g = df.groupBy(*key).agg(F.count(F.lit(1)).alias("_rows"), *nulls)
+    bad = F.col("_rows") > 1
+    for k in key:
+        bad = bad | F.col(k).isNull()
+    for c in REQUIRED[table]:
+        bad = bad | (F.col(f"_null_{c}") == 1)
+    rows = g.where(bad).limit(1).collect()
+    return rows[0].asDict() if rows else None
+
+
+def refuse_violations(df: DataFrame, table: str) -> None:
+    """Fail before writing ``df`` as ``table`` when it breaks a key or required column."""
+    found = first_violation(df, table)
+    if found is not None:
+        raise ConstraintError(f"{table} violates its constraints: {found}")

@@ -212,7 +212,7 @@ WHERE valid_from <= TIMESTAMPTZ '2026-06-30 00:00:00+00'
 """
 
 # Per company and issue, the versions involved.  Overlap pairs rows of one
-# company, which is fine for a reference but not for the job itself.
+# company, which is fine for a check on small tables but not for the job itself.
 HISTORY_INTEGRITY_SQL = """
 WITH h AS (SELECT *, coalesce(valid_to, TIMESTAMPTZ '9999-12-31 00:00:00+00') AS end_ts FROM entity_history)
 SELECT entity_id, 'multiple_open' AS issue, count(*) AS versions FROM h WHERE is_current

@@ -159,8 +159,13 @@ class TableStore:
 
         Without a tag the next free version number is used.  With a tag the
         version of that name is replaced, so a redone batch overwrites its own
-        earlier attempt.
+        earlier attempt.  A stored table (staging, history, edges, cursor)
+        that breaks its key or a required column is refused before writing.
         """
+        if name in schemas.STORED_TABLES:
+            from entitrail.operators.checks import refuse_violations
+
+            refuse_violations(df, name)
         tag = tag or self.next_tag(name)
         path = f"{self.root}/{name}/v={tag}"
         df.write.mode("overwrite").parquet(path)

@@ -125,3 +125,14 @@ def test_add_columns_defaults_only_missing(spark, staging):
     assert {r["is_deleted"] for r in up.collect()} == {False}
     same = add_columns(staging, schemas.STAGING, schemas.STAGING_DELETION_DEFAULTS)
     assert rows_of(same.where(F.col("entity_id") == "800000007"), "is_deleted") == [(None,)]
+
+
+def test_store_refuses_duplicate_keys(spark, staging, tmp_path):
+    from entitrail.operators.checks import ConstraintError
+    from entitrail.sources.tables import TableStore
+
+    store = TableStore(spark, str(tmp_path / "store"))
+    with pytest.raises(ConstraintError):
+        store.write("entity_staging", staging.unionByName(staging))
+    assert store.read("entity_staging").count() == 0  # nothing was written
+    assert store.write("entity_staging", staging).count() == staging.count()
