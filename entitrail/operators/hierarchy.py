@@ -208,24 +208,27 @@ def reachable_pairs(edges: DataFrame) -> DataFrame:
     """Distinct (root_id, node_id) pairs reachable from each top company.
 
     A breadth-first search over pairs rather than paths: each round keeps
-    only pairs not seen before, so diamonds do not multiply the work.
+    only pairs not seen before, so diamonds do not multiply the work.  Each
+    round's new pairs are checkpointed once as their own part; the seen set
+    is the union of the parts, read but never rewritten.
     """
     spark = edges.sparkSession
     work_root(spark)
     e = distinct_edges(edges).select("parent_id", "child_id")
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     e = e.repartition(parts, "parent_id").checkpoint()
-    seen = group_roots(e).select("root_id", F.col("root_id").alias("node_id")).checkpoint()
-    frontier = seen
+    frontier = group_roots(e).select("root_id", F.col("root_id").alias("node_id")).checkpoint()
+    found = [frontier]
     while not frontier.isEmpty():
+        seen = reduce(DataFrame.unionByName, found)
         step = (
             frontier.join(e, frontier.node_id == e.parent_id)
             .select("root_id", F.col("child_id").alias("node_id"))
             .distinct()
         )
         frontier = step.join(seen, ["root_id", "node_id"], "left_anti").checkpoint()
-        seen = seen.unionByName(frontier).checkpoint()
-    return seen
+        found.append(frontier)
+    return reduce(DataFrame.unionByName, found)
 
 
 def approx_group_reach(edges: DataFrame) -> DataFrame:

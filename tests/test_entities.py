@@ -125,3 +125,12 @@ def test_upsert_replaces_whole_rows_and_is_idempotent(spark, responses):
     got = {r["entity_id"]: r for r in once.collect()}
     assert got[A]["name"] == "Andre Navn" and got[A]["bankrupt"] is False
     assert got[C]["name"] == "Urørt" and got[B]["is_deleted"] is True
+
+
+def test_lookup_same_without_broadcast(spark, responses, monkeypatch):
+    keys = spark.createDataFrame([(A,), (B,), (C,), (D,), ("899999990",)], "entity_id string")
+    run_ts = at("2026-11-01 00:00:00")
+    cols = ("entity_id", "status", "received_at", "usable", "reason")
+    small = rows_of(EN.lookup(keys, responses, run_ts), *cols)
+    monkeypatch.setattr(EN, "BROADCAST_KEYS_MAX", 0)
+    assert rows_of(EN.lookup(keys, responses, run_ts), *cols) == small
