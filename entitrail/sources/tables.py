@@ -1,15 +1,20 @@
 """Stored tables: reading with declared schemas, versioned writes and keyed upserts.
 
 Parquet files cannot be updated in place, so every write of a table goes to a
-new version folder and readers take the newest version whose write finished
-(its ``_SUCCESS`` marker exists).  A write that died half-way is therefore
-never read, and a retry simply writes the next version.  Versions can also be
-named by a tag (a stream batch id); writing the same tag again replaces that
-version, which makes replayed batches idempotent.
+new folder ``v=<tag>-<attempt>`` and nothing is ever deleted.  A write is
+committed by a ``_COMMITTED`` marker created only after the files are
+complete and, for the stored tables, checked against their keys from the
+written files.  Readers take the newest committed attempt of the newest tag,
+so a write that died half-way or was refused is never read.  Tags are run or
+stream batch numbers; writing a tag again (a redone batch) adds a newer
+attempt of that tag, which supersedes the older one.  Replayed batches are
+therefore idempotent.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -104,35 +109,41 @@ class TableStore:
         p, fs = self._fs(path)
         return bool(fs.exists(p))
 
-    def versions(self, name: str) -> list[str]:
-        """Names of the finished versions of a table, oldest first."""
+    def _attempts(self, name: str) -> list[tuple[str, str, bool]]:
+        """(tag, attempt, committed) for every version folder of a table."""
         p, fs = self._fs(f"{self.root}/{name}")
         if not fs.exists(p):
             return []
+        marker = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}/v=*/_COMMITTED")
+        committed = {m.getPath().getParent().getName() for m in (fs.globStatus(marker) or [])}
         out = []
         for status in fs.listStatus(p):
             child = status.getPath().getName()
-            if child.startswith("v=") and self._exists(f"{self.root}/{name}/{child}/_SUCCESS"):
-                out.append(child[2:])
+            if child.startswith("v=") and "-" in child:
+                tag, attempt = child[2:].rsplit("-", 1)
+                out.append((tag, attempt, child in committed))
         return sorted(out)
 
-    def _all_versions(self, name: str) -> list[str]:
-        p, fs = self._fs(f"{self.root}/{name}")
-        if not fs.exists(p):
-            return []
-        return sorted(
-            s.getPath().getName()[2:]
-            for s in fs.listStatus(p)
-            if s.getPath().getName().startswith("v=")
-        )
+    def _latest(self, name: str) -> dict[str, str]:
+        """Tag -> folder of its newest committed attempt."""
+        latest = {}
+        for tag, attempt, committed in self._attempts(name):
+            if committed:
+                latest[tag] = f"{self.root}/{name}/v={tag}-{attempt}"
+        return latest
+
+    def versions(self, name: str) -> list[str]:
+        """Tags with a committed version, oldest first."""
+        return sorted(self._latest(name))
 
     # --- reads and writes ----------------------------------------------------
     def read(self, name: str, before: str | None = None) -> DataFrame:
-        """Newest finished version of a table, optionally older than tag ``before``."""
+        """Newest committed version of a table, optionally older than tag ``before``."""
         schema = schemas.STORED_TABLES.get(name) or self._schema_of(name)
-        found = [v for v in self.versions(name) if before is None or v < before]
+        latest = self._latest(name)
+        found = [t for t in sorted(latest) if before is None or t < before]
         if found:
-            return read_parquet(self.spark, f"{self.root}/{name}/v={found[-1]}", schema)
+            return read_parquet(self.spark, latest[found[-1]], schema)
         if name in self.seed:
             if name in schemas.STORED_TABLES:
                 df = read_parquet(self.spark, self.seed[name], schema)
@@ -143,37 +154,43 @@ class TableStore:
         return empty(self.spark, schema)
 
     def read_all(self, name: str, schema: T.StructType) -> DataFrame:
-        """Union of every finished version (for append-style outputs)."""
-        found = self.versions(name)
-        if not found:
+        """Union of the newest committed version of every tag (append-style outputs)."""
+        latest = self._latest(name)
+        if not latest:
             return empty(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*[f"{self.root}/{name}/v={v}" for v in found])
+        return self.spark.read.schema(schema).parquet(*[latest[t] for t in sorted(latest)])
 
     def next_tag(self, name: str) -> str:
-        existing = self._all_versions(name)
-        n = int(existing[-1]) + 1 if existing and existing[-1].isdigit() else 0
-        return f"{n:010d}"
+        tags = [t for t, _, _ in self._attempts(name) if t.isdigit()]
+        return f"{int(max(tags)) + 1 if tags else 0:010d}"
 
     def write(self, name: str, df: DataFrame, tag: str | None = None) -> DataFrame:
-        """Write ``df`` whole as a new version and return the written table.
-
-        Without a tag the next free version number is used.  With a tag the
-        version of that name is replaced, so a redone batch overwrites its own
-        earlier attempt.  A stored table (staging, history, edges, cursor)
-        that breaks its key or a required column is refused before writing.
+        """Write ``df`` whole as a new attempt of version ``tag`` and return it.
+
+        Without a tag the next free version number is used.  With a tag, a
+        newer attempt of that tag supersedes earlier ones, so a redone batch
+        replaces its own earlier output without deleting it.  A stored table
+        (staging, history, edges, cursor) is checked against its key and
+        required columns from the written files, which computes its lineage
+        only once; a table that breaks them is never committed, and the
+        write fails.
         """
+        tag = tag or self.next_tag(name)
+        attempt = f"{time.time_ns():020d}{uuid.uuid4().hex[:6]}"
+        path = f"{self.root}/{name}/v={tag}-{attempt}"
+        df.write.parquet(path)
+        schema = schemas.STORED_TABLES.get(name) or df.schema
+        written = read_parquet(self.spark, path, schema)
         if name in schemas.STORED_TABLES:
             from entitrail.operators.checks import refuse_violations
 
-            refuse_violations(df, name)
-        tag = tag or self.next_tag(name)
-        path = f"{self.root}/{name}/v={tag}"
-        df.write.mode("overwrite").parquet(path)
-        schema = schemas.STORED_TABLES.get(name) or df.schema
-        return read_parquet(self.spark, path, schema)
+            refuse_violations(written, name)
+        p, fs = self._fs(f"{path}/_COMMITTED")
+        fs.create(p, False).close()
+        return written
 
     def _schema_of(self, name: str) -> T.StructType:
-        found = self.versions(name)
-        if found:
-            return self.spark.read.parquet(f"{self.root}/{name}/v={found[-1]}").schema
+        latest = self._latest(name)
+        if latest:
+            return self.spark.read.parquet(latest[max(latest)]).schema
         raise KeyError(f"table {name} has no declared schema and was never written")
