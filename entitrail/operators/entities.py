@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from entitrail import schemas
 from entitrail.functions.columns import DELETED_CLASS, join_address, json_flag, strict_date
-from entitrail.sources.landed import entity_documents, latest_per_key
+from entitrail.sources.landed import body_digest, entity_documents, latest_per_key
 from entitrail.sources.tables import upsert
 
 STAGING_DATA = [f.name for f in schemas.STAGING.fields if f.name not in ("entity_id", "fetched_at")]
@@ -30,7 +30,8 @@ def route_responses(responses: DataFrame) -> DataFrame:
         .when(s == 404, F.lit("skip"))
         .otherwise(F.lit("fail"))
     )
-    return responses.distinct().select("request_key", "status", "received_at", action.alias("action"))
+    rows = responses.select("request_key", "status", "received_at", body_digest()).distinct()
+    return rows.select("request_key", "status", "received_at", action.alias("action"))
 
 
 def _deleted(d: Column) -> Column:
@@ -57,13 +58,17 @@ def document_columns(d: Column) -> list[Column]:
     ]
 
 
+def _distinct_parsed(docs: DataFrame, *cols) -> DataFrame:
+    """Rows of parsed lookups, one per distinct landed row, bodies left out."""
+    return docs.select(*cols, body_digest()).distinct().drop("_digest")
+
+
 def normalize_entities(responses: DataFrame) -> DataFrame:
     """Each distinct loadable 200 lookup flattened into the staging columns."""
-    docs = entity_documents(responses.distinct()).where(
-        (F.col("status") == 200) & F.col("reason").isNull()
-    )
+    docs = entity_documents(responses).where((F.col("status") == 200) & F.col("reason").isNull())
     d = F.col("doc")
-    return docs.select(
+    return _distinct_parsed(
+        docs,
         "request_key",
         "received_at",
         d["organisasjonsnummer"].alias("entity_id"),
@@ -73,27 +78,27 @@ def normalize_entities(responses: DataFrame) -> DataFrame:
 
 def quarantine(responses: DataFrame) -> DataFrame:
     """Distinct lookups that cannot be loaded, with the first reason that applies."""
-    return (
-        entity_documents(responses.distinct())
-        .where(F.col("reason").isNotNull())
-        .select("request_key", "status", "received_at", "reason")
-    )
+    bad = entity_documents(responses).where(F.col("reason").isNotNull())
+    return _distinct_parsed(bad, "request_key", "status", "received_at", "reason")
 
 
 def deletions(responses: DataFrame) -> DataFrame:
     """Lookups reporting a deletion: a marker in a 200 document, or 410 Gone."""
-    docs = entity_documents(responses.distinct())
+    docs = entity_documents(responses)
     d = F.col("doc")
     by_class = d["respons_klasse"].eqNullSafe(DELETED_CLASS)
     by_date = d["slettedato"].isNotNull()
-    marked = docs.where((F.col("status") == 200) & F.col("reason").isNull() & (by_class | by_date)).select(
+    marked = _distinct_parsed(
+        docs.where((F.col("status") == 200) & F.col("reason").isNull() & (by_class | by_date)),
+        "request_key",
         d["organisasjonsnummer"].alias("entity_id"),
         "received_at",
         "status",
         strict_date(d["slettedato"]).alias("deleted_on"),
         F.when(by_class & by_date, "both").when(by_class, "class").otherwise("date").alias("marker"),
-    )
-    gone = docs.where(F.col("status") == 410).select(
+    ).drop("request_key")
+    gone = _distinct_parsed(
+        docs.where(F.col("status") == 410),
         F.col("request_key").alias("entity_id"),
         "received_at",
         "status",
@@ -105,16 +110,17 @@ def deletions(responses: DataFrame) -> DataFrame:
 
 def redirected(responses: DataFrame) -> DataFrame:
     """200 lookups whose document names another company number than requested."""
-    docs = entity_documents(responses.distinct())
+    docs = entity_documents(responses)
     d = F.col("doc")
     body_id = d["organisasjonsnummer"]
-    return docs.where(
+    moved = docs.where(
         (F.col("status") == 200)
         & d.isNotNull()
         & d[schemas.CORRUPT].isNull()
         & body_id.isNotNull()
         & (body_id != F.col("request_key"))
-    ).select("request_key", body_id.alias("body_id"), "received_at")
+    )
+    return _distinct_parsed(moved, "request_key", body_id.alias("body_id"), "received_at")
 
 
 # Most keys a lookup filters with a broadcast; beyond it the responses are

@@ -29,6 +29,16 @@ def parsed_ok(parsed: Column) -> Column:
     return parsed.isNotNull() & parsed[schemas.CORRUPT].isNull()
 
 
+def body_digest(body: str = "body") -> Column:
+    """SHA-256 of a body (NULL stays NULL), to tell rows apart without shuffling bodies.
+
+    Deduplicating landed rows on (request_key, status, received_at, digest)
+    after parsing map-side moves 32 bytes per row through the shuffle instead
+    of the raw document.
+    """
+    return F.sha2(F.col(body), 256).alias("_digest")
+
+
 def latest_per_key(landed: DataFrame, run_ts: dt.datetime | None = None, key: str = "request_key") -> DataFrame:
     """The latest landed row per request key, received at or before ``run_ts``.
 
@@ -169,6 +179,7 @@ def search_page_ok() -> Column:
 __all__ = [
     "parse_json",
     "parsed_ok",
+    "body_digest",
     "latest_per_key",
     "feed_page_reason",
     "feed_elements",
