@@ -32,9 +32,13 @@ def feed_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_page_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed feed pages without a usable update list, written apart for refetching."""
-    pages = read_landed(spark, data_dir, "feed_pages").distinct()
-    bad = landed.feed_page_reason(pages).where(F.col("reason").isNotNull()).select(
-        "request_key", "status", "received_at", "reason"
+    pages = read_landed(spark, data_dir, "feed_pages")
+    bad = (
+        landed.feed_page_reason(pages)
+        .where(F.col("reason").isNotNull())
+        .select("request_key", "status", "received_at", "reason", landed.body_digest())
+        .distinct()
+        .drop("_digest")
     )
     store = TableStore(spark, run_folder(spark, "feed_page_quarantine"))
     return store.write("feed_page_quarantine", bad)
