@@ -112,13 +112,6 @@ class ConstraintError(RuntimeError):
     """Raised instead of writing a table that breaks its keys."""
 
 
-def require_clean(df: DataFrame, table: str) -> None:
-    """Fail when ``df`` breaks a key or required column of ``table``."""
-    bad = violations(df, table).limit(5).collect()
-    if bad:
-        raise ConstraintError(f"{table} violates its constraints: {[r.asDict() for r in bad]}")
-
-
 def first_violation(df: DataFrame, table: str):
     """One key or required-column violation of ``df``, or None, in a single pass.
 

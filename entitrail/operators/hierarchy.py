@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -130,8 +130,7 @@ def paths_preview(shares: DataFrame, n: int = 30) -> DataFrame:
     """The first ``n`` paths in report order, with the count of rows left over."""
     total = shares.count()
     top = shares.orderBy(*paths_report_order()).limit(n)
-    from pyspark.sql import Window
-
+    # At most n rows reach this window, so one partition is enough.
     w = Window.orderBy(*paths_report_order())
     return top.select(
         F.row_number().over(w).alias("rank"),

@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from entitrail import schemas
@@ -156,8 +155,6 @@ def table_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
-__all__ = [n for n in dir() if not n.startswith("_") and n not in ("F", "T", "dt")]
-
 
 # --- reference SQL (DuckDB, over the tables registered as views by name) ------
 

@@ -45,9 +45,6 @@ ENTITY_BODY = (
     f"{CORRUPT} STRING"
 )
 
-# Only tells whether a body is a JSON object at all.
-ANY_OBJECT = f"{CORRUPT} STRING"
-
 # Search page: hits stay raw JSON so each can be parsed field by field.
 SEARCH_PAGE_BODY = f"_embedded STRUCT<enheter: ARRAY<STRING>>, {CORRUPT} STRING"
 SEARCH_HIT = "organisasjonsnummer STRING, naeringskode1 STRUCT<kode: STRING>"

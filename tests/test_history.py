@@ -3,7 +3,6 @@
 All company numbers and values here are made up for the tests.
 """
 
-import datetime as dt
 
 import pytest
 from pyspark.sql import functions as F
