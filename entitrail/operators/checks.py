@@ -112,14 +112,32 @@ class ConstraintError(RuntimeError):
     """Raised instead of writing a table that breaks its keys."""
 
 
+# Tables holding one row per source; checked on the driver, without a shuffle.
+TINY_TABLES = {"load_cursor": 1_000}
+
+
 def first_violation(df: DataFrame, table: str):
     """One key or required-column violation of ``df``, or None, in a single pass.
 
     Groups by the key once: a group with more than one row, a NULL key or a
     NULL required column is a violation.  The open-version rule is left to
-    :func:`violations`, since stored history may already break it.
+    :func:`violations`, since stored history may already break it.  A tiny
+    table (one row per source) is fetched and checked on the driver, up to
+    its row bound; more rows than that is itself a violation.
     """
     key = TABLE_KEYS[table]
+    if table in TINY_TABLES:
+        bound = TINY_TABLES[table]
+        rows = df.limit(bound + 1).collect()
+        if len(rows) > bound:
+            return {"rule": "too_many_rows", "rows": len(rows)}
+        seen = set()
+        for r in rows:
+            k = tuple(r[c] for c in key)
+            if any(v is None for v in k) or k in seen or any(r[c] is None for c in REQUIRED[table]):
+                return r.asDict()
+            seen.add(k)
+        return None
     nulls = [F.max(F.col(c).isNull().cast("int")).alias(f"_null_{c}") for c in REQUIRED[table]]
     g = df.groupBy(*key).agg(F.count(F.lit(1)).alias("_rows"), *nulls)
     bad = F.col("_rows") > 1

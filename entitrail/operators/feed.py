@@ -88,11 +88,19 @@ def advance_cursor(
     if old_id is None:
         old_id, _ = cursor_mark(cursor, source)
     page_max = page.agg(F.max("update_id")).first()[0]
+    return set_mark(cursor, run_ts, next_mark(old_id, page_max), source)
+
+
+def next_mark(old_id: int | None, page_max: int | None) -> int | None:
+    """The mark after a page whose largest id is ``page_max`` (None when empty)."""
     if page_max is not None:
-        new_id = max(old_id or 0, page_max)
-    elif old_id is not None:
-        new_id = old_id
-    else:
+        return max(old_id or 0, page_max)
+    return old_id
+
+
+def set_mark(cursor: DataFrame, run_ts: dt.datetime, new_id: int | None, source: str = FEED_SOURCE) -> DataFrame:
+    """The cursor table with ``source`` saved at ``new_id``; unchanged when that is None."""
+    if new_id is None:
         return cursor
     spark = cursor.sparkSession
     row = spark.createDataFrame([(source, run_ts, new_id)], schemas.CURSOR)
