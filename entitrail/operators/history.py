@@ -151,6 +151,19 @@ def merge(history: DataFrame, staging: DataFrame, run_ts: dt.datetime) -> DataFr
     return closed.select(HISTORY_COLS).unionByName(after).unionByName(opened)
 
 
+def merge_changes(history: DataFrame, staging: DataFrame, run_ts: dt.datetime) -> tuple[DataFrame, DataFrame]:
+    """One merge as (open versions after it, versions it closed).
+
+    Versions closed before the merge are not touched and not returned: the
+    merged history is they plus the two parts, which lets a store write only
+    what changes.
+    """
+    _, after, _ = _merge_parts(history, staging, run_ts)
+    opened = new_versions(history, staging, run_ts)
+    now_open = after.where(is_open()).unionByName(opened)
+    return now_open, after.where(~is_open())
+
+
 def as_of(history: DataFrame, t: dt.datetime) -> DataFrame:
     """Versions valid at instant ``t`` (processing time of the merges)."""
     ts = F.lit(t).cast(T.TimestampType())

@@ -9,6 +9,13 @@ so a write that died half-way or was refused is never read.  Tags are run or
 stream batch numbers; writing a tag again (a redone batch) adds a newer
 attempt of that tag, which supersedes the older one.  Replayed batches are
 therefore idempotent.
+
+The history table is stored in two parts per version: ``open/`` holds every
+open version and ``closed/`` only the versions closed by that write.  Closed
+versions never change again, so a version inherits the closed parts of the
+versions before it, back to the last full write (marked ``_BASE``) or the
+seed.  A run therefore writes the open set and what it closed, not the whole
+history, and one commit marker still publishes both together.
 """
 
 from __future__ import annotations
@@ -23,6 +30,8 @@ from pyspark.sql import types as T
 
 from entitrail import schemas
 
+HISTORY = "entity_history"
+
 
 def read_parquet(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Scan a Parquet table with its declared schema."""
@@ -133,6 +142,8 @@ class TableStore:
         schema = schemas.STORED_TABLES.get(name) or self._schema_of(name)
         latest = self._latest(name)
         found = [t for t in sorted(latest) if before is None or t < before]
+        if found and name == HISTORY:
+            return self._read_history(latest, found)
         if found:
             return read_parquet(self.spark, latest[found[-1]], schema)
         if name in self.seed:
@@ -144,6 +155,55 @@ class TableStore:
             return self.spark.read.parquet(self.seed[name])
         return empty(self.spark, schema)
 
+    def _read_history(self, latest: dict[str, str], tags: list[str]) -> DataFrame:
+        """History as of the last of ``tags``: its open part and every inherited closed part."""
+        bases = self._bases(HISTORY)
+        paths = [f"{latest[tags[-1]]}/open"]
+        from_seed = True
+        for t in reversed(tags):
+            paths.append(f"{latest[t]}/closed")
+            if latest[t].rsplit("/", 1)[-1] in bases:
+                from_seed = False
+                break
+        df = self.spark.read.schema(schemas.HISTORY).parquet(*paths)
+        if from_seed and HISTORY in self.seed:
+            seed = read_parquet(self.spark, self.seed[HISTORY], schemas.HISTORY)
+            df = df.unionByName(seed.where(~F.coalesce(F.col("is_current"), F.lit(False))))
+        return df
+
+    def _bases(self, name: str) -> set[str]:
+        p, fs = self._fs(f"{self.root}/{name}")
+        if not fs.exists(p):
+            return set()
+        marker = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}/v=*/_BASE")
+        return {m.getPath().getParent().getName() for m in (fs.globStatus(marker) or [])}
+
+    def write_history(
+        self, open_rows: DataFrame, closed_rows: DataFrame, tag: str | None = None, base: bool = False
+    ) -> DataFrame:
+        """Write a history version from its open versions and the versions it closed.
+
+        With ``base`` the closed rows are the whole closed history and nothing
+        is inherited.  Both parts are checked together against the key and
+        required columns before the version is committed.  Returns the whole
+        history as of this version.
+        """
+        tag = tag or self.next_tag(HISTORY)
+        attempt = f"{time.time_ns():020d}{uuid.uuid4().hex[:6]}"
+        path = f"{self.root}/{HISTORY}/v={tag}-{attempt}"
+        open_rows.write.parquet(f"{path}/open")
+        closed_rows.write.parquet(f"{path}/closed")
+        written = self.spark.read.schema(schemas.HISTORY).parquet(f"{path}/open", f"{path}/closed")
+        from entitrail.operators.checks import refuse_violations
+
+        refuse_violations(written, HISTORY)
+        if base:
+            p, fs = self._fs(f"{path}/_BASE")
+            fs.create(p, False).close()
+        p, fs = self._fs(f"{path}/_COMMITTED")
+        fs.create(p, False).close()
+        return self.read(HISTORY, before=f"{tag}~")
+
     def read_all(self, name: str, schema: T.StructType) -> DataFrame:
         """Union of the newest committed version of every tag (append-style outputs)."""
         latest = self._latest(name)
@@ -166,6 +226,9 @@ class TableStore:
         only once; a table that breaks them is never committed, and the
         write fails.
         """
+        if name == HISTORY:
+            is_open = F.coalesce(F.col("is_current"), F.lit(False))
+            return self.write_history(df.where(is_open), df.where(~is_open), tag, base=True)
         tag = tag or self.next_tag(name)
         attempt = f"{time.time_ns():020d}{uuid.uuid4().hex[:6]}"
         path = f"{self.root}/{name}/v={tag}-{attempt}"

@@ -49,3 +49,30 @@ def test_seeded_table_and_upsert(spark, tmp_path):
     cur = store.read("load_cursor")
     new = spark.createDataFrame([("enheter", at("2026-09-01 00:00:00"), 9), ("konsern", None, None)], schemas.CURSOR)
     assert rows_of(upsert(cur, new, ["source"]), "source", "last_id") == [("enheter", 9), ("konsern", None)]
+
+
+def test_history_versions_inherit_closed_parts(spark, tmp_path):
+    from entitrail.operators import history as HI
+
+    T0, T1, T2 = at("2026-01-01 00:00:00"), at("2026-02-01 00:00:00"), at("2026-03-01 00:00:00")
+    seed = tmp_path / "seed"
+    spark.createDataFrame([
+        (1, "800000001", "a", None, None, None, None, None, None, None, T0, T1, False),
+        (2, "800000001", "b", None, None, None, None, None, None, None, T1, None, True),
+    ], schemas.HISTORY).write.parquet(str(seed))
+    store = TableStore(spark, str(tmp_path / "t"), seed={"entity_history": str(seed)})
+    staging = spark.createDataFrame(
+        [("800000001", "c", None, None, None, None, None, None, None, None, None, None, T2, False, None)],
+        schemas.STAGING,
+    )
+    history = store.read("entity_history")
+    full = rows_of(HI.merge(history, staging, T2))
+    got = rows_of(store.write_history(*HI.merge_changes(history, staging, T2), "0000000001"))
+    assert got == full and len(got) == 3
+    # A second merge changes nothing, and the closed part of the first is inherited.
+    again = store.write_history(*HI.merge_changes(store.read("entity_history"), staging, T2), "0000000002")
+    assert rows_of(again) == full
+    # A whole write is a base: nothing earlier is inherited.
+    store.write("entity_history", spark.createDataFrame([], schemas.HISTORY), "0000000003")
+    assert store.read("entity_history").count() == 0
+    assert rows_of(store.read("entity_history", before="0000000003")) == full
