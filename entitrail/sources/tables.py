@@ -10,8 +10,8 @@ stream batch numbers; writing a tag again (a redone batch) adds a newer
 attempt of that tag, which supersedes the older one.  Replayed batches are
 therefore idempotent.
 
-The history table is stored in two parts per version: ``open/`` holds every
-open version and ``closed/`` only the versions closed by that write.  Closed
+The history table is stored in two parts per version: ``part=open`` holds
+every open version and ``part=closed`` only the versions closed by that write.  Closed
 versions never change again, so a version inherits the closed parts of the
 versions before it, back to the last full write (marked ``_BASE``) or the
 seed.  A run therefore writes the open set and what it closed, not the whole
@@ -158,19 +158,31 @@ class TableStore:
     def _read_history(self, latest: dict[str, str], tags: list[str]) -> DataFrame:
         """History as of the last of ``tags``: its open part and every inherited closed part."""
         bases = self._bases(HISTORY)
-        paths = [f"{latest[tags[-1]]}/open"]
+        present = self._history_parts()
+        wanted = [f"{latest[tags[-1]]}/part=open"]
         from_seed = True
         for t in reversed(tags):
-            paths.append(f"{latest[t]}/closed")
+            wanted.append(f"{latest[t]}/part=closed")
             if latest[t].rsplit("/", 1)[-1] in bases:
                 from_seed = False
                 break
-        df = self.spark.read.schema(schemas.HISTORY).parquet(*paths)
+        paths = [w for w in wanted if "/".join(w.rsplit("/", 2)[-2:]) in present]
+        df = self.spark.read.schema(schemas.HISTORY).parquet(*paths) if paths else empty(self.spark, schemas.HISTORY)
         if from_seed and HISTORY in self.seed:
             seed = read_parquet(self.spark, self.seed[HISTORY], schemas.HISTORY)
             df = df.unionByName(seed.where(~F.coalesce(F.col("is_current"), F.lit(False))))
         return df
 
+    def _history_parts(self) -> set[str]:
+        """'v=<tag>-<attempt>/part=<open|closed>' for every part folder that exists."""
+        p, fs = self._fs(f"{self.root}/{HISTORY}")
+        if not fs.exists(p):
+            return set()
+        glob = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{HISTORY}/v=*/part=*")
+        return {
+            f"{m.getPath().getParent().getName()}/{m.getPath().getName()}" for m in (fs.globStatus(glob) or [])
+        }
+
     def _bases(self, name: str) -> set[str]:
         p, fs = self._fs(f"{self.root}/{name}")
         if not fs.exists(p):
@@ -191,9 +203,16 @@ class TableStore:
         tag = tag or self.next_tag(HISTORY)
         attempt = f"{time.time_ns():020d}{uuid.uuid4().hex[:6]}"
         path = f"{self.root}/{HISTORY}/v={tag}-{attempt}"
-        open_rows.write.parquet(f"{path}/open")
-        closed_rows.write.parquet(f"{path}/closed")
-        written = self.spark.read.schema(schemas.HISTORY).parquet(f"{path}/open", f"{path}/closed")
+        # One write job lays out both parts; an empty part has no folder.
+        rows = open_rows.withColumn("part", F.lit("open")).unionByName(
+            closed_rows.withColumn("part", F.lit("closed"))
+        )
+        rows.write.partitionBy("part").parquet(path)
+        p, fs = self._fs(path)
+        parts = [s.getPath().toString() for s in fs.listStatus(p) if s.getPath().getName().startswith("part=")]
+        written = (
+            self.spark.read.schema(schemas.HISTORY).parquet(*parts) if parts else empty(self.spark, schemas.HISTORY)
+        )
         from entitrail.operators.checks import refuse_violations
 
         refuse_violations(written, HISTORY)
