@@ -27,6 +27,7 @@ from entitrail.functions.columns import (
     share_malformed,
     share_pct,
 )
+from entitrail.operators.components import connected_components
 from entitrail.session import work_root
 
 
@@ -238,63 +239,12 @@ def approx_group_reach(edges: DataFrame) -> DataFrame:
 
 
 def group_components(edges: DataFrame) -> DataFrame:
-    """Connected components, ignoring direction, labelled by their smallest id.
-
-    Alternates the large-star and small-star rounds of Kiveris et al.,
-    "Connected Components in MapReduce and Beyond" (SoCC 2014): each round
-    points nodes at smaller neighbours, and the graph converges to stars
-    centred on each component's smallest id in O(log^2 n) rounds.  Every
-    round is a grouped minimum and a join; hub nodes are aggregated partially
-    before the shuffle.
-    """
-    spark = edges.sparkSession
-    work_root(spark)
+    """Connected components, ignoring direction, labelled by their smallest id."""
     e = distinct_edges(edges)
-    pairs = (
-        e.select(F.least("parent_id", "child_id").alias("a"), F.greatest("parent_id", "child_id").alias("b"))
-        .where(F.col("a") != F.col("b"))
-        .distinct()
-        .checkpoint()
+    labels = connected_components(e, "parent_id", "child_id").withColumnsRenamed(
+        {"node": "node_id", "component": "component_id"}
     )
-    nodes = all_nodes(e)
-
-    def both_ways(p: DataFrame) -> DataFrame:
-        return p.select(F.col("a").alias("u"), F.col("b").alias("v")).union(
-            p.select(F.col("b").alias("u"), F.col("a").alias("v"))
-        )
-
-    def large_star(p: DataFrame) -> DataFrame:
-        nb = both_ways(p)
-        m = nb.groupBy("u").agg(F.min("v").alias("m")).select(
-            "u", F.least("u", "m").alias("m")
-        )
-        return (
-            nb.where(F.col("v") > F.col("u"))
-            .join(m, "u")
-            .select(F.least("v", "m").alias("a"), F.greatest("v", "m").alias("b"))
-            .where(F.col("a") != F.col("b"))
-            .distinct()
-        )
-
-    def small_star(p: DataFrame) -> DataFrame:
-        # each pair (a < b): b's smaller neighbour is a
-        m = p.groupBy(F.col("b").alias("u")).agg(F.min("a").alias("m"))
-        linked = p.join(m, p.b == m.u).select(
-            F.least("a", "m").alias("a"), F.greatest("a", "m").alias("b")
-        )
-        centre = m.select(F.col("m").alias("a"), F.col("u").alias("b"))
-        return linked.union(centre).where(F.col("a") != F.col("b")).distinct()
-
-    while True:
-        pairs = small_star(large_star(pairs)).checkpoint()
-        # Converged when every pair points at a centre: no 'a' is anyone's 'b'.
-        centres_ok = pairs.select(F.col("a").alias("b")).distinct().join(
-            pairs.select("b").distinct(), "b"
-        )
-        if centres_ok.isEmpty():
-            break
-    label = pairs.select(F.col("b").alias("node_id"), F.col("a").alias("component_id"))
-    labelled = nodes.join(label, "node_id", "left").select(
+    labelled = all_nodes(e).join(labels, "node_id", "left").select(
         "node_id", F.coalesce("component_id", "node_id").alias("component_id")
     )
     sizes = labelled.groupBy("component_id").agg(F.count(F.lit(1)).alias("size"))
