@@ -6,7 +6,9 @@ import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+_DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def work_root(spark: SparkSession) -> str:
@@ -35,6 +37,23 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{work_root(spark)}/runs/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def written(df: DataFrame, job: str) -> DataFrame:
+    """The rows of ``df``, written once to a new run folder and read from there.
+
+    Cuts the lineage like a checkpoint, but keeps columns apart and compressed.
+    Shuffle files of the write are dropped as soon as it is done.
+    """
+    spark = df.sparkSession
+    folder = run_folder(spark, job)
+    before = spark.conf.get(_DROP_SHUFFLES)
+    spark.conf.set(_DROP_SHUFFLES, "true")
+    try:
+        df.write.parquet(folder)
+    finally:
+        spark.conf.set(_DROP_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(folder)
+
+
 def get_session(app: str = "entitrail", master: str | None = None) -> SparkSession:
     """A session with the settings the jobs assume: UTC, AQE and no UI."""
     builder = SparkSession.builder.appName(app)
