@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from entitrail.llm import line_dedup, packing, quality_rules, repeated_strings, simhash
+from entitrail.llm import bpe, language, line_dedup, packing, quality_rules, repeated_strings, simhash, warc
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -55,3 +55,26 @@ def training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every piece of every document in sequences of 2048 token ids, similar documents together."""
     pieces = packing.packed_sequences(_table(spark, data_dir, "documents"), word_tokenizer())
     return pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document's token ids and of the text that they decode to."""
+    ids = bpe.encoded(_table(spark, data_dir, "documents"), word_tokenizer())
+    return ids.select(
+        "doc_id", F.floor(F.octet_length("ids") / 4).alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page as its WARC record gives it back."""
+    return warc.archived_pages(_table(spark, data_dir, "pages"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from two thirds of them; the others are held out."""
+    docs = _table(spark, data_dir, "documents").withColumn(
+        "held_out", F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    )
+    model = language.fit(docs.where(~F.col("held_out")).select(F.col("doc_id").alias("id"), "text", "lang"))
+    return language.predict(docs, model, ["doc_id", "held_out"])

@@ -6,7 +6,7 @@ from collections.abc import Callable
 from functools import lru_cache
 
 #: Words remembered by a worker before it starts afresh, which bounds its memory.
-REMEMBERED = 1_000_000
+REMEMBERED = 400_000
 
 
 class Remembered(dict):
