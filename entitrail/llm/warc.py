@@ -234,10 +234,8 @@ def archived_pages(pages: DataFrame, id_col: str = "page_id", url_col: str = "ur
     stored = found.where("record_type = 'response' and page_id is not null").select(
         F.col("page_id").alias("refers_to"), F.col("payload_bytes").alias("b"), F.col("payload_digest").alias("d")
     )
-    return found.join(stored.dropDuplicates(["refers_to"]), "refers_to", "left").select(
-        F.col("page_id").alias(id_col),
-        F.coalesce("payload_bytes", "b").alias("payload_bytes"),
-        F.coalesce("payload_digest", "d").alias("payload_digest"),
-        "record_type",
-        "refers_to",
+    revisits = found.where("record_type = 'revisit'").select("page_id", "record_type", "refers_to")
+    resolved = revisits.join(stored.dropDuplicates(["refers_to"]), "refers_to").select(
+        "page_id", F.col("b").alias("payload_bytes"), F.col("d").alias("payload_digest"), "record_type", "refers_to"
     )
+    return found.where("record_type = 'response'").select(resolved.columns).union(resolved).withColumnRenamed("page_id", id_col)
