@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from entitrail.llm.rows import with_derived
-from entitrail.llm.word_ids import Remembered
+from entitrail.llm.word_ids import Remembered, plain_pieces
 
 _NEVER = 1 << 62
 
@@ -107,18 +107,22 @@ class WordBpe:
         self.names = {i: t for t, i in (self.pieces.ids | self.special).items()}
         self.cut = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")")
         tokenizer = Tokenizer.from_file(path)
-        self.normal, self.split = tokenizer.normalizer, tokenizer.pre_tokenizer
+        self.normal, self.split, self.plain = tokenizer.normalizer, tokenizer.pre_tokenizer, plain_pieces(tokenizer)
         self.piece_ids = Remembered(self.pieces)
         self.words = Remembered(self._word)
 
+    def _pieces(self, word: str) -> list[str]:
+        return [piece for piece, _ in self.split.pre_tokenize_str(self.normal.normalize_str(word))]
+
     def _word(self, word: bytes) -> tuple[bytes, bytes]:
-        ids: list[int] = []
-        for part in self.cut.split(word.decode()) if self.special else [word.decode()]:
-            if part in self.special:
-                ids.append(self.special[part])
-            elif part:
-                for piece, _ in self.split.pre_tokenize_str(self.normal.normalize_str(part)):
-                    ids += self.piece_ids[piece]
+        pieces = self.plain(word)
+        if pieces is not None:
+            ids = [i for piece in pieces for i in self.piece_ids[piece]]
+        else:
+            ids = []
+            for part in self.cut.split(word.decode()) if self.special else [word.decode()]:
+                special = self.special.get(part)
+                ids += [special] if special is not None else [i for p in self._pieces(part) for i in self.piece_ids[p]]
         return np.array(ids, "<u4").tobytes(), "".join(self.names[i] + " " for i in ids).encode()
 
     def __call__(self, text: str | None) -> tuple[bytes, str]:

@@ -2,26 +2,58 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 from functools import lru_cache
 
-#: Words remembered by a worker before it starts afresh, which bounds its memory.
-REMEMBERED = 400_000
+from tokenizers import Tokenizer
+
+#: Words remembered by a worker before the older ones are let go, which bounds its memory.
+REMEMBERED = 300_000
+#: ASCII letters, then signs that start neither a contraction nor a special string.
+_PLAIN = re.compile(rb"([A-Za-z]+)([!\"#$%&()*+,./:;=>?@^_`{|}~-]*)")
 
 
 class Remembered(dict):
-    """Answers of ``fn`` by word.  The memory is emptied when it is full."""
+    """Answers of ``fn`` by word.
+
+    When the memory is full it becomes the older half, and words that are
+    still in use move over from there.
+    """
 
-    def __init__(self, fn: Callable[[bytes], object], limit: int = REMEMBERED):
-        self.fn, self.limit = fn, limit
+    def __init__(self, fn: Callable, limit: int = REMEMBERED):
+        self.fn, self.limit, self.older = fn, limit, {}
 
-    def __missing__(self, word: bytes):
+    def __missing__(self, word):
         if len(self) >= self.limit:
+            self.older = dict(self)
             self.clear()
-        self[word] = answer = self.fn(word)
+        answer = self.older.get(word)
+        if answer is None:
+            answer = self.fn(word)
+        self[word] = answer
         return answer
 
 
+def plain_pieces(tokenizer: Tokenizer) -> Callable[[bytes], list[str] | None]:
+    """A quick way to cut simple words as the tokenizer's own normaliser and splitter do.
+
+    Gives None for any other word.  Whether the tokenizer lower-cases letters
+    and splits signs off them is tried out once.
+    """
+    normal, split = tokenizer.normalizer, tokenizer.pre_tokenizer
+    letters, signs = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz", "!\"#$%&()*+,./:;=>?@^_`{|}~-"
+    tried = split.pre_tokenize_str(normal.normalize_str(letters + signs)) if normal and split else []
+    if [x for x, _ in tried] != [letters.lower(), signs]:
+        return lambda word: None
+
+    def pieces(word: bytes) -> list[str] | None:
+        found = _PLAIN.fullmatch(word)
+        return [x.decode() for x in (found[1].lower(), found[2]) if x] if found else None
+
+    return pieces
+
+
 @lru_cache(4)
 def word_encoder(path: str, width: int = 4) -> Callable[[str | None], bytes]:
     """A function from a text to its ids as little-endian numbers of ``width`` bytes.
@@ -31,15 +63,20 @@ def word_encoder(path: str, width: int = 4) -> Callable[[str | None], bytes]:
     row.  Words repeat so often that most are looked up, not encoded.  Each
     Python worker keeps one encoder.
     """
-    from tokenizers import Tokenizer
-
     tokenizer = Tokenizer.from_file(path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    plain, model = plain_pieces(tokenizer), tokenizer.model
+
+    def of_piece(piece: str) -> bytes:
+        return b"".join(t.id.to_bytes(width, "little") for t in model.tokenize(piece))
 
-    def encode(word: bytes) -> bytes:
+    def of_word(word: bytes) -> bytes:
+        pieces = plain(word)
+        if pieces is not None:
+            return b"".join(map(known_pieces.__getitem__, pieces))
         ids = tokenizer.encode(word.decode(), add_special_tokens=False).ids
         return b"".join(i.to_bytes(width, "little") for i in ids)
 
-    known = Remembered(encode)
+    known_pieces, known = Remembered(of_piece), Remembered(of_word, 3 * REMEMBERED // 2)
     return lambda text: b"".join(map(known.__getitem__, (text or "").encode().split()))
