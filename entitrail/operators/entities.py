@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from entitrail import schemas
 from entitrail.functions.columns import DELETED_CLASS, join_address, json_flag, strict_date
-from entitrail.sources.landed import body_digest, entity_documents, latest_per_key
+from entitrail.sources.landed import body_digest, entity_documents, latest_per_key, parsed_ok
 from entitrail.sources.tables import upsert
 
 STAGING_DATA = [f.name for f in schemas.STAGING.fields if f.name not in ("entity_id", "fetched_at")]
@@ -115,39 +115,23 @@ def redirected(responses: DataFrame) -> DataFrame:
     body_id = d["organisasjonsnummer"]
     moved = docs.where(
         (F.col("status") == 200)
-        & d.isNotNull()
-        & d[schemas.CORRUPT].isNull()
+        & parsed_ok(d)
         & body_id.isNotNull()
         & (body_id != F.col("request_key"))
     )
     return _distinct_parsed(moved, "request_key", body_id.alias("body_id"), "received_at")
 
 
-# Most keys a lookup filters with a broadcast; beyond it the responses are
-# reduced to one row per key first and then joined.
-BROADCAST_KEYS_MAX = 200_000
-
-
 def lookup(keys: DataFrame, responses: DataFrame, run_ts: dt.datetime) -> DataFrame:
     """The present lookup of each key: its latest response received by ``run_ts``.
 
-    ``keys`` has one column, ``entity_id``, one row per key.  With few keys
-    (counted, at most ``BROADCAST_KEYS_MAX``) they are broadcast and filter
-    the responses where they are read.  With more, the responses are first
-    reduced to the latest row per number, a partial aggregation that folds
-    even a number holding a large share of all responses inside every task,
-    and then joined to the keys one to one.  Either way the result has the
-    key, the chosen response (status, received_at, body, parsed ``doc``), its
-    quarantine ``reason`` and ``usable``.  A key with no response has NULL
+    ``keys`` has one column, ``entity_id``, one row per key.  The result has
+    the key, the chosen response (status, received_at, body, parsed ``doc``),
+    its quarantine ``reason`` and ``usable``.  A key with no response has NULL
     status and is not usable.
     """
-    wanted_keys = keys.select(F.col("entity_id").alias("request_key"))
-    if keys.count() <= BROADCAST_KEYS_MAX:
-        wanted = responses.join(F.broadcast(wanted_keys), "request_key", "left_semi")
-        latest = latest_per_key(wanted, run_ts)
-    else:
-        latest = latest_per_key(responses, run_ts)
-    found = entity_documents(latest)
+    wanted = responses.join(keys.select(F.col("entity_id").alias("request_key")), "request_key", "left_semi")
+    found = entity_documents(latest_per_key(wanted, run_ts))
     j = keys.join(found, keys.entity_id == found.request_key, "left").drop("request_key")
     usable = F.coalesce(
         F.col("status").isin(404, 410) | ((F.col("status") == 200) & F.col("reason").isNull()),

@@ -73,10 +73,7 @@ def trace_paths(edges: DataFrame, max_depth: int | None = None) -> DataFrame:
     steps = e.select(
         "parent_id", "child_id", share_factor("basis").alias("factor")
     )
-    # Hash-partition the steps on parent_id once; every round then shuffles
-    # only its frontier to meet them.
-    parts = spark.conf.get("spark.sql.shuffle.partitions")
-    steps = steps.repartition(int(parts), "parent_id").checkpoint()
+    steps = steps.checkpoint()
 
     frontier = group_roots(e).select(
         F.col("root_id"),
@@ -165,10 +162,21 @@ def all_nodes(edges: DataFrame) -> DataFrame:
     )
 
 
-def rootless_nodes(edges: DataFrame, paths: DataFrame) -> DataFrame:
-    """Companies in the edge table that no path from a top company reaches."""
-    reached = paths.select("node_id").distinct()
-    return all_nodes(edges).join(reached, "node_id", "left_anti")
+def rootless_nodes(edges: DataFrame) -> DataFrame:
+    """Companies in the edge table that no path from a top company reaches.
+
+    Takes the nodes reached so far away in each round, and stops when a round
+    reaches none of the rest.
+    """
+    work_root(edges.sparkSession)
+    e = distinct_edges(edges).select("parent_id", "child_id").checkpoint()
+    frontier = group_roots(e).select(F.col("root_id").alias("node_id")).checkpoint()
+    rest = all_nodes(e).join(frontier, "node_id", "left_anti").checkpoint()
+    while not frontier.isEmpty():
+        below = e.join(frontier, F.col("parent_id") == F.col("node_id"), "left_semi").select(F.col("child_id").alias("node_id"))
+        frontier = rest.join(below, "node_id", "left_semi").checkpoint()
+        rest = rest.join(frontier, "node_id", "left_anti").checkpoint()
+    return rest
 
 
 def dropped_cycle_steps(traced: DataFrame, edges: DataFrame) -> DataFrame:
@@ -215,8 +223,7 @@ def reachable_pairs(edges: DataFrame) -> DataFrame:
     spark = edges.sparkSession
     work_root(spark)
     e = distinct_edges(edges).select("parent_id", "child_id")
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    e = e.repartition(parts, "parent_id").checkpoint()
+    e = e.checkpoint()
     frontier = group_roots(e).select("root_id", F.col("root_id").alias("node_id")).checkpoint()
     found = [frontier]
     while not frontier.isEmpty():
@@ -251,9 +258,9 @@ def group_components(edges: DataFrame) -> DataFrame:
     return labelled.join(sizes, "component_id").select("node_id", "component_id", "size")
 
 
-def member_status(paths: DataFrame, history: DataFrame) -> DataFrame:
+def member_status(pairs: DataFrame, history: DataFrame) -> DataFrame:
     """Per top company: members that are bankrupt, in liquidation, or without an open version."""
-    members = paths.where(F.col("level") >= 1).select("root_id", "node_id").distinct()
+    members = pairs.where(F.col("root_id") != F.col("node_id"))
     open_flags = (
         history.where(F.col("is_current"))
         .groupBy(F.col("entity_id").alias("node_id"))

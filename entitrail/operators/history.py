@@ -69,13 +69,6 @@ def change_detect(history: DataFrame, staging: DataFrame) -> DataFrame:
     )
 
 
-def _closing(run_ts: dt.datetime) -> list[Column]:
-    return [
-        F.lit(run_ts).cast(T.TimestampType()).alias("valid_to"),
-        F.lit(False).alias("is_current"),
-    ]
-
-
 def _history_select(extra_overrides: dict[str, Column] | None = None) -> list[Column]:
     o = extra_overrides or {}
     return [o[c].alias(c) if c in o else F.col(c) for c in HISTORY_COLS]

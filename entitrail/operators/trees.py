@@ -40,7 +40,10 @@ def flatten_trees(docs: DataFrame, doc_cols: list[str]) -> DataFrame:
     """
     spark = docs.sparkSession
     work_root(spark)
-    node = F.from_json("body", schemas.TREE_NODE)
+    read = F.from_json("body", schemas.TREE_NODE)
+    # The parser gives up on very deep nesting and then reads no field at all.
+    lost = F.col("body").rlike(r'"children"\s*:\s*\[\s*\{') & read["children"].isNull()
+    node = F.when(lost, F.raise_error(F.lit("group document nested too deeply or broken"))).otherwise(read)
     frontier = docs.select(
         *doc_cols,
         F.array().cast(T.ArrayType(T.IntegerType())).alias("pos"),

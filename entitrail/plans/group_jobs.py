@@ -48,8 +48,7 @@ def ultimate_parents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rootless_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Companies that no path from a top company reaches."""
-    edges = _edges(spark, data_dir)
-    return H.rootless_nodes(edges, H.group_paths(H.trace_paths(edges)))
+    return H.rootless_nodes(_edges(spark, data_dir))
 
 
 def dropped_cycle_steps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +76,7 @@ def group_member_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per group: members bankrupt, in liquidation, or without an open version."""
     edges = _edges(spark, data_dir)
     history = read_stored(spark, data_dir, "entity_history")
-    return H.member_status(H.group_paths(H.trace_paths(edges)), history)
+    return H.member_status(H.reachable_pairs(edges), history)
 
 
 def approx_group_reach(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,13 +25,9 @@ LANDED = T.StructType(
 # Name of the column that receives text the JSON parser could not map.
 CORRUPT = "_corrupt_record"
 
-# Change-feed page body; only the fields the sync reads are declared.
-FEED_PAGE_BODY = (
-    "_embedded STRUCT<oppdaterteEnheter: ARRAY<STRUCT<"
-    "oppdateringsid: BIGINT, dato: STRING, organisasjonsnummer: STRING, "
-    "endringstype: STRING>>>, "
-    f"{CORRUPT} STRING"
-)
+# Change-feed page body; updates stay raw JSON so each can be parsed by itself.
+FEED_PAGE_BODY = f"_embedded STRUCT<oppdaterteEnheter: ARRAY<STRING>>, {CORRUPT} STRING"
+FEED_UPDATE = "oppdateringsid STRING, dato STRING, organisasjonsnummer STRING, endringstype STRING"
 
 # Company document.  Dates and booleans stay text until validated.
 ENTITY_BODY = (

@@ -24,9 +24,16 @@ def parse_json(body: str | Column, ddl: str) -> Column:
     return F.from_json(F.col(body) if isinstance(body, str) else body, ddl, _CORRUPT_OPTS)
 
 
-def parsed_ok(parsed: Column) -> Column:
-    """True when the body was a JSON object that matched the declared schema."""
-    return parsed.isNotNull() & parsed[schemas.CORRUPT].isNull()
+def parsed_ok(parsed: Column, body: str = "body") -> Column:
+    """True when the body is one JSON object and nothing else.
+
+    A field of another type than declared is read as NULL and does not make
+    the object unusable.
+    """
+    whole = F.col(body).rlike(r"\}\s*$")
+    return F.coalesce(
+        whole & (parsed[schemas.CORRUPT].isNull() | F.from_json(body, "map<string,string>").isNotNull()), F.lit(False)
+    ) & parsed.isNotNull()
 
 
 def body_digest(body: str = "body") -> Column:
@@ -43,16 +50,21 @@ def latest_per_key(landed: DataFrame, run_ts: dt.datetime | None = None, key: st
     """The latest landed row per request key, received at or before ``run_ts``.
 
     Ties on ``received_at`` go to the greater status, then the greater body
-    (NULL lowest).  Aggregated with ``max`` over a struct, so each partition
-    reduces its rows before the shuffle and a key holding many responses
-    never gathers in one task.
+    (NULL lowest).  The winning instant and status are found without the
+    bodies, by a partial aggregate, so a key holding many responses never
+    gathers in one task; then only the winners' bodies are fetched.
     """
     if run_ts is not None:
         landed = landed.where(F.col("received_at") <= F.lit(run_ts))
-    best = F.max(F.struct("received_at", "status", "body")).alias("best")
-    return landed.groupBy(key).agg(best).select(
-        key, "best.received_at", "best.status", "best.body"
+    newest = landed.groupBy(F.col(key).alias("_key")).agg(F.max(F.struct("received_at", "status")).alias("_best"))
+    won = (
+        (F.col(key) == F.col("_key"))
+        & (F.col("received_at") == F.col("_best.received_at"))
+        & (F.col("status") == F.col("_best.status"))
     )
+    winners = landed.join(newest.hint("shuffle_hash"), won, "left_semi")
+    bodies = F.array_max(F.collect_set("body")).alias("body")
+    return winners.groupBy(key, "received_at", "status").agg(bodies)
 
 
 # --- change feed ---------------------------------------------------------------
@@ -76,18 +88,19 @@ def feed_page_reason(pages: DataFrame) -> DataFrame:
 def feed_elements(pages: DataFrame) -> DataFrame:
     """One row per update element of every usable 200 page, copies included.
 
-    An element without an update id or a company number fails the job.
+    Elements are read one by one, so a mistyped field affects no other.  An
+    element without a usable update id or a company number fails the job.
     """
     usable = feed_page_reason(pages).where(F.col("reason").isNull())
     el = usable.select(
         "request_key",
         "received_at",
-        F.explode("_page._embedded.oppdaterteEnheter").alias("u"),
-    )
-    update_id = F.col("u.oppdateringsid")
+        F.explode("_page._embedded.oppdaterteEnheter").alias("element"),
+    ).withColumn("u", F.from_json("element", schemas.FEED_UPDATE))
+    update_id = F.col("u.oppdateringsid").try_cast("bigint")
     entity_id = F.col("u.organisasjonsnummer")
     checked_id = F.when(
-        F.col("u").isNull() | update_id.isNull() | entity_id.isNull(),
+        update_id.isNull() | entity_id.isNull(),
         F.raise_error(F.lit("feed element without oppdateringsid or organisasjonsnummer")),
     ).otherwise(update_id)
     return el.select(

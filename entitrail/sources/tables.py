@@ -45,10 +45,17 @@ def read_landed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan one of the stored-state tables that a run starts from."""
-    df = read_parquet(spark, f"{data_dir}/{name}.parquet", schemas.STORED_TABLES[name])
-    if name == "entity_staging":
-        df = add_columns(df, schemas.STAGING, schemas.STAGING_DELETION_DEFAULTS)
-    return df
+    return _read_seed(spark, f"{data_dir}/{name}.parquet", name)
+
+
+def _read_seed(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """A stored table from outside, which may lack columns added since it was written."""
+    schema = schemas.STORED_TABLES[name]
+    if name != "entity_staging":
+        return read_parquet(spark, path, schema)
+    present = set(spark.read.parquet(path).columns)
+    own = T.StructType([f for f in schema.fields if f.name in present])
+    return add_columns(read_parquet(spark, path, own), schema, schemas.STAGING_DELETION_DEFAULTS)
 
 
 def empty(spark: SparkSession, schema: T.StructType) -> DataFrame:
@@ -105,10 +112,6 @@ class TableStore:
         p = jvm.org.apache.hadoop.fs.Path(path)
         return p, p.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
-    def _exists(self, path: str) -> bool:
-        p, fs = self._fs(path)
-        return bool(fs.exists(p))
-
     def _attempts(self, name: str) -> list[tuple[str, str, bool]]:
         """(tag, attempt, committed) for every version folder of a table."""
         p, fs = self._fs(f"{self.root}/{name}")
@@ -148,10 +151,7 @@ class TableStore:
             return read_parquet(self.spark, latest[found[-1]], schema)
         if name in self.seed:
             if name in schemas.STORED_TABLES:
-                df = read_parquet(self.spark, self.seed[name], schema)
-                if name == "entity_staging":
-                    df = add_columns(df, schemas.STAGING, schemas.STAGING_DELETION_DEFAULTS)
-                return df
+                return _read_seed(self.spark, self.seed[name], name)
             return self.spark.read.parquet(self.seed[name])
         return empty(self.spark, schema)
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from entitrail import schemas
 from entitrail.operators import entities as EN
+from entitrail.sources.landed import latest_per_key
 from tests.helpers import at, landed, rows_of, ts
 
 A, B, C, D, M = "812345670", "912345678", "823456781", "934567892", "845678903"
@@ -127,10 +128,20 @@ def test_upsert_replaces_whole_rows_and_is_idempotent(spark, responses):
     assert got[C]["name"] == "Urørt" and got[B]["is_deleted"] is True
 
 
-def test_lookup_same_without_broadcast(spark, responses, monkeypatch):
-    keys = spark.createDataFrame([(A,), (B,), (C,), (D,), ("899999990",)], "entity_id string")
-    run_ts = at("2026-11-01 00:00:00")
-    cols = ("entity_id", "status", "received_at", "usable", "reason")
-    small = rows_of(EN.lookup(keys, responses, run_ts), *cols)
-    monkeypatch.setattr(EN, "BROADCAST_KEYS_MAX", 0)
-    assert rows_of(EN.lookup(keys, responses, run_ts), *cols) == small
+def test_latest_response_breaks_ties_by_status_then_body(spark):
+    t = "2026-09-01 00:00:00"
+    rows = [("1", 200, "a", t), ("1", 200, "b", t), ("1", 200, None, t), ("1", 200, "b", t), ("1", 500, "z", "2026-08-01 00:00:00"),
+            ("2", 200, "x", t), ("2", 410, None, t), ("3", 200, None, t)]
+    latest = latest_per_key(landed(spark, rows))
+    assert rows_of(latest, "request_key", "status", "body") == [("1", 200, "b"), ("2", 410, None), ("3", 200, None)]
+    plan = latest._jdf.queryExecution().executedPlan().toString()
+    assert not [x for x in plan.splitlines() if "Sort" in x and "body" in x]
+
+
+def test_mistyped_field_and_trailing_text(spark):
+    # Made-up bodies: an address given as text, and a page appended to an object.
+    t = "2026-09-01 00:00:00"
+    good = '{"organisasjonsnummer": "1", "navn": "A", "forretningsadresse": "Gata 1", "konkurs": false}'
+    rows = [("1", 200, good, t), ("2", 200, good + "<html></html>", t), ("3", 200, "[1]", t), ("4", 200, "{broken}", t), ("5", 200, None, t)]
+    assert rows_of(EN.normalize_entities(landed(spark, rows)), "request_key", "entity_id", "name", "address") == [("1", "1", "A", "")]
+    assert rows_of(EN.quarantine(landed(spark, rows)), "request_key", "reason") == [(k, "not_json") for k in "2345"]

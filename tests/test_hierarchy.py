@@ -85,7 +85,7 @@ def test_cycle_steps_and_rootless(edges):
     traced = H.trace_paths(edges)
     dropped = rows_of(H.dropped_cycle_steps(traced, edges), "path", "child_id")
     assert ("R1 > B > C", "C") in dropped and ("R1 > B > C > D", "B") in dropped
-    rootless = rows_of(H.rootless_nodes(edges, H.group_paths(traced)))
+    rootless = rows_of(H.rootless_nodes(edges))
     assert rootless == [("X",), ("Y",), ("Z",)]
 
 
@@ -121,3 +121,15 @@ def test_multi_parent_and_sizes(edges):
 def test_reach_counts_distinct_nodes(edges):
     pairs = rows_of(H.reachable_pairs(edges))
     assert len([p for p in pairs if p[0] == "R1"]) == 5
+
+
+def test_reachability_survives_many_diamonds(spark):
+    """Thirty diamonds in a row have a billion paths but ninety-one companies."""
+    rows = []
+    for i in range(30):
+        top, low = f"n{i:02}", f"n{i + 1:02}"
+        rows += [(top, f"{top}l", "50%"), (top, f"{top}r", "50%"), (f"{top}l", low, "50%"), (f"{top}r", low, "50%")]
+    rows += [("ring1", "ring2", None), ("ring2", "ring1", None)]
+    edges = spark.createDataFrame(rows, "parent_id string, child_id string, basis string")
+    assert rows_of(H.rootless_nodes(edges)) == [("ring1",), ("ring2",)]
+    assert H.reachable_pairs(edges).where("root_id = 'n00'").count() == 91
