@@ -123,6 +123,7 @@ def fit(labelled: DataFrame, fitted: int = FITTED, clusters: int = CLUSTERS) ->
     known = labelled.where("lang is not null").where(F.col("text").rlike(r"\p{L}"))
     df, n = _document_frequencies(known)
     idf = np.log((1 + n) / (1 + df))
+    # One row per language, so small enough for every task to have.
     sizes = known.groupBy("lang").agg(F.count(F.lit(1)).alias("size"))
     chosen = F.pmod(F.xxhash64("id", "text"), F.lit(1 << 30)) < F.lit(fitted * (1 << 30)) / F.col("size")
 
@@ -132,7 +133,7 @@ def fit(labelled: DataFrame, fitted: int = FITTED, clusters: int = CLUSTERS) ->
         return pd.DataFrame({"lang": texts.lang.iloc[0], "centre": [c.astype("<f4").tobytes() for c in centres], "least": least})
 
     rows = (
-        known.join(sizes, "lang").where(chosen).select("id", "text", "lang").groupBy("lang")
+        known.join(F.broadcast(sizes), "lang").where(chosen).select("id", "text", "lang").groupBy("lang")
         .applyInPandas(cluster, "lang string, centre binary, least double").collect()
     )
     rows = sorted(rows, key=lambda r: (r.lang, bytes(r.centre)))

@@ -35,33 +35,38 @@ def _mix(h: np.ndarray) -> np.ndarray:
 
 def _toss(symbols: np.ndarray) -> np.ndarray:
     """Twice the place of the lowest bit in which a symbol differs from its left neighbour, plus that bit."""
+    one = symbols.dtype.type(1)
     differs = symbols[1:] ^ symbols[:-1]
-    lowest = differs & (~differs + symbols.dtype.type(1))
-    place = np.bitwise_count(lowest - symbols.dtype.type(1))
+    below = ~differs & (differs - one)  # ones up to the lowest bit that differs
     labels = np.empty(len(symbols), np.uint8)
-    labels[0] = symbols[0] & symbols.dtype.type(1)
-    labels[1:] = 2 * place + ((symbols[1:] & lowest) != 0)
+    labels[0] = symbols[0] & one
+    labels[1:] = np.bitwise_count(below)
+    labels[1:] *= 2
+    labels[1:] += (symbols[1:] & (below + one)) != 0
     return labels
 
 
 def _named(symbols: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """A name for each phrase, from its symbols in order."""
-    ends = np.append(starts[1:], len(symbols))
-    place = np.arange(len(symbols)) - np.repeat(starts, ends - starts)
-    return _mix(np.add.reduceat(_mix(symbols + _powers()[place & 1023]), starts))
+    """A name for each phrase, from its symbols and which of them stand side by side."""
+    before = np.empty_like(symbols)
+    before[1:] = symbols[:-1]
+    before[starts] = 0
+    return _mix(np.add.reduceat(_mix(before * _U(0x9E3779B97F4A7C15) + symbols), starts))
 
 
 @lru_cache(1)
-def _powers() -> np.ndarray:
-    return np.random.default_rng(5).integers(0, 1 << 63, 1024, dtype=_U)
+def _turns() -> np.ndarray:
+    return np.random.default_rng(5).integers(0, 1 << 63, SKETCH, dtype=_U) * _U(2) + _U(1)
 
 
 def parse(symbols: np.ndarray) -> np.ndarray:
     """Names of the phrases that a sequence of symbols is cut into."""
     runs = np.flatnonzero(np.append(True, symbols[1:] != symbols[:-1]))
-    lengths = np.diff(np.append(runs, len(symbols))).astype(_U)
-    symbols = np.where(lengths > 1, _mix(symbols[runs] * _U(3) + lengths), symbols[runs])
-    labels = _toss(_toss(_toss(symbols)))
+    if len(runs) < len(symbols):
+        lengths = np.diff(np.append(runs, len(symbols))).astype(_U)
+        symbols, long = symbols[runs], lengths > 1
+        symbols[long] = _mix(symbols[long] * _U(3) + lengths[long])
+    labels = _toss(_toss(_toss(symbols.astype(np.uint32))))
     peak = np.ones(len(labels), bool)
     peak[1:] = labels[1:] > labels[:-1]
     peak[1:-1] &= labels[1:-1] >= labels[2:]
@@ -76,7 +81,6 @@ def sketch(text: str | None, levels: int = LEVELS) -> str:
     """
     text = text or ""
     least = np.full(SKETCH, ~_U(0))
-    turns = _powers()[:SKETCH] | _U(1)
     for at in range(0, max(1, len(text)), _STEP):
         names = np.frombuffer(text[at : at + _STEP].encode("utf-32-le", "replace"), np.uint32).astype(_U) + _U(1)
         if not len(names):
@@ -86,7 +90,7 @@ def sketch(text: str | None, levels: int = LEVELS) -> str:
             before, names = names, parse(names)
         names = np.unique(np.append(names, before))
         for i in range(0, len(names), 4096):
-            least = np.minimum(least, _mix(names[i : i + 4096, None] * turns).min(0))
+            least = np.minimum(least, _mix(names[i : i + 4096, None] * _turns()).min(0))
     return (least & _U(0xFFFF)).astype(">u2").tobytes().hex()
 
 
