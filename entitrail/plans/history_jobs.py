@@ -10,8 +10,11 @@ from pyspark.sql import types as T
 from entitrail import schemas
 from entitrail.operators import checks
 from entitrail.operators import history as HI
-from entitrail.session import run_folder
-from entitrail.sources.tables import TableStore, add_columns, read_parquet, read_stored
+from entitrail.operators.demography import monthly_demography
+from entitrail.operators.entities import quarantine
+from entitrail.operators.rebuild import rebuild_history, repair_history
+from entitrail.session import run_folder, written
+from entitrail.sources.tables import TableStore, add_columns, read_landed, read_parquet, read_stored
 
 UTC = dt.timezone.utc
 # Run time of the merge jobs: the day after the stored state was taken.
@@ -134,6 +137,33 @@ def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+def history_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history every landed lookup together tells, written as a new table.
+
+    Lookups that cannot be loaded are written to a quarantine table.
+    """
+    responses = read_landed(spark, data_dir, "entity_responses")
+    store = TableStore(spark, run_folder(spark, "history_rebuild"))
+    store.write("quarantine", quarantine(responses))
+    return store.write("entity_history", rebuild_history(responses))
+
+
+def history_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored history without double open or overlapping versions, written as a new table.
+
+    Versions left without any time are written to a quarantine table.
+    """
+    mended = written(repair_history(read_stored(spark, data_dir, "entity_history")), "history_repair_steps")
+    store = TableStore(spark, run_folder(spark, "history_repair"))
+    store.write("quarantine", mended.where("removed").drop("removed"))
+    return store.write("entity_history", mended.where("NOT removed").drop("removed"))
+
+
+def company_demography_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Companies per month and industry division, with arrivals, departures and bankruptcies."""
+    return monthly_demography(read_stored(spark, data_dir, "entity_history"))
+
+
 def table_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each stored table to a new run folder, read it back and compare."""
     store = TableStore(spark, run_folder(spark, "table_round_trip"))
@@ -273,3 +303,34 @@ UNION ALL SELECT 'load_cursor', 'null_key', NULL, NULL, count(*) FROM load_curso
 UNION ALL SELECT 'load_cursor', 'duplicate_key', source, NULL, count(*) FROM load_cursor
 WHERE source IS NOT NULL GROUP BY source HAVING count(*) > 1
 """
+
+# Versions after the repair: each ends where the next of its company starts.
+HISTORY_REPAIR_SQL = """
+WITH o AS (
+  SELECT *, lead(valid_from) OVER (PARTITION BY entity_id ORDER BY valid_from, version_id) AS nxt FROM entity_history
+), m AS (
+  SELECT * REPLACE (
+    CASE WHEN nxt IS NOT NULL THEN least(coalesce(valid_to, nxt), nxt) WHEN is_current THEN NULL ELSE valid_to END AS valid_to,
+    nxt IS NULL AND is_current AS is_current) FROM o
+)
+SELECT * EXCLUDE (nxt) FROM m WHERE valid_to IS NULL OR valid_to > valid_from
+"""
+
+# Companies at both ends of each month, counted afresh from the versions valid then.
+COMPANY_DEMOGRAPHY_MONTHLY_SQL = """
+WITH span AS (
+  SELECT date_trunc('month', min(valid_from)) AS a, date_trunc('month', max(greatest(valid_from, valid_to))) AS b FROM entity_history
+), months AS (SELECT unnest(generate_series(a, b, INTERVAL 1 MONTH)) AS m FROM span),
+ends AS (
+  SELECT m, is_end, left(industry_code, 2) AS division, entity_id, bool_or(coalesce(bankrupt, false)) AS bankrupt
+  FROM months CROSS JOIN (VALUES (0), (1)) e(is_end) JOIN entity_history
+    ON valid_from <= m + is_end * INTERVAL 1 MONTH AND (valid_to IS NULL OR m + is_end * INTERVAL 1 MONTH < valid_to)
+  GROUP BY ALL
+), both_ends AS (
+  SELECT m, division, entity_id, max(is_end) AS at_end, min(is_end) = 0 AS at_start,
+         bool_or(bankrupt AND is_end = 1) AS bankrupt FROM ends GROUP BY ALL
+)
+SELECT CAST(m AS DATE) AS month, division, sum(at_end)::BIGINT AS companies, count_if(bankrupt)::BIGINT AS bankrupt,
+       count_if(at_end = 1 AND NOT at_start)::BIGINT AS entered, count_if(at_end = 0)::BIGINT AS departed
+FROM both_ends GROUP BY m, division
+"""
