@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -212,8 +212,10 @@ def group_sizes(paths: DataFrame) -> DataFrame:
     )
 
 
-def reachable_pairs(edges: DataFrame) -> DataFrame:
-    """Distinct (root_id, node_id) pairs reachable from each top company.
+def reachable_pairs(edges: DataFrame, starts: DataFrame | None = None) -> DataFrame:
+    """Distinct (root_id, node_id) pairs reachable from each top company, itself included.
+
+    ``starts`` (one column, ``root_id``) names other companies to start from.
 
     A breadth-first search over pairs rather than paths: each round keeps
     only pairs not seen before, so diamonds do not multiply the work.  Each
@@ -224,7 +226,8 @@ def reachable_pairs(edges: DataFrame) -> DataFrame:
     work_root(spark)
     e = distinct_edges(edges).select("parent_id", "child_id")
     e = e.checkpoint()
-    frontier = group_roots(e).select("root_id", F.col("root_id").alias("node_id")).checkpoint()
+    roots = group_roots(e) if starts is None else starts
+    frontier = roots.select("root_id", F.col("root_id").alias("node_id")).checkpoint()
     found = [frontier]
     while not frontier.isEmpty():
         seen = reduce(DataFrame.unionByName, found)
@@ -238,11 +241,19 @@ def reachable_pairs(edges: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, found)
 
 
+def _reach_estimate() -> Column:
+    return F.approx_count_distinct("node_id", rsd=0.01).cast("double").alias("reach_est")
+
+
 def approx_group_reach(edges: DataFrame) -> DataFrame:
     """Estimated distinct companies reachable from each top company (root included)."""
-    return reachable_pairs(edges).groupBy("root_id").agg(
-        F.approx_count_distinct("node_id", rsd=0.01).cast("double").alias("reach_est")
-    )
+    return reachable_pairs(edges).groupBy("root_id").agg(_reach_estimate())
+
+
+def reach_with_estimate(edges: DataFrame) -> DataFrame:
+    """Each top company's exact reach next to its estimate, with the estimate's relative error."""
+    both = reachable_pairs(edges).groupBy("root_id").agg(F.count(F.lit(1)).alias("reach"), _reach_estimate())
+    return both.withColumn("error", (F.col("reach_est") - F.col("reach")) / F.col("reach"))
 
 
 def group_components(edges: DataFrame) -> DataFrame:

@@ -9,7 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from entitrail.operators import hierarchy as H
-from entitrail.sources.tables import read_stored
+from entitrail.operators.control import controlled_companies
+from entitrail.operators.directory import company_directory as directory
+from entitrail.session import run_folder
+from entitrail.sources.tables import TableStore, read_stored
 
 
 def _edges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,6 +87,22 @@ def approx_group_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.approx_group_reach(_edges(spark, data_dir))
 
 
+def approx_group_reach_exact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact and estimated number of companies reachable from each top company."""
+    return H.reach_with_estimate(_edges(spark, data_dir))
+
+
+def group_control(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Companies each company controls by holding more than half, alone or through others."""
+    return controlled_companies(_edges(spark, data_dir))
+
+
+def company_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One current row per company with its owners, top companies and subsidiaries, written as a table."""
+    rows = directory(read_stored(spark, data_dir, "entity_history"), _edges(spark, data_dir))
+    return TableStore(spark, run_folder(spark, "company_directory")).write("company_directory", rows)
+
+
 # --- reference SQL (DuckDB, over the tables registered as views by name) ------
 
 # Each edge's basis read as a percentage.
@@ -192,3 +211,24 @@ SELECT root_id, count(*) AS members, count(*) FILTER (WHERE o.b) AS bankrupt,
        count(*) FILTER (WHERE o.l) AS in_liquidation, count(*) FILTER (WHERE o.entity_id IS NULL) AS no_open_version
 FROM m LEFT JOIN o ON m.node_id = o.entity_id GROUP BY root_id
 """
+
+# The present version of each company with its owners, top companies and the companies below it.
+COMPANY_DIRECTORY_SQL = """
+WITH RECURSIVE e AS (SELECT DISTINCT parent_id, child_id FROM group_edges),
+reach(a, b) AS (
+  SELECT parent_id, parent_id FROM e UNION SELECT child_id, child_id FROM e
+  UNION SELECT r.a, e.child_id FROM reach r JOIN e ON r.b = e.parent_id
+), v AS (
+  SELECT * FROM entity_history WHERE is_current
+  QUALIFY row_number() OVER (PARTITION BY entity_id ORDER BY valid_from DESC, version_id DESC) = 1
+), tops AS (
+  SELECT b, list(a ORDER BY a) AS ids, list(v.name ORDER BY a) AS names
+  FROM reach LEFT JOIN v ON v.entity_id = a WHERE a NOT IN (SELECT child_id FROM e) GROUP BY b
+), owners AS (SELECT child_id, list(parent_id ORDER BY parent_id) AS ids FROM e WHERE parent_id <> child_id GROUP BY child_id),
+below AS (SELECT a, count(*) - 1 AS n FROM reach GROUP BY a)
+SELECT v.entity_id, v.name, v.legal_form, v.industry_code, v.bankrupt, v.in_liquidation,
+       coalesce(o.ids, []) AS owner_ids, coalesce(t.ids, []) AS top_ids, coalesce(t.names, []) AS top_names,
+       coalesce(below.n, 0)::BIGINT AS subsidiaries
+FROM v LEFT JOIN owners o ON o.child_id = v.entity_id LEFT JOIN tops t ON t.b = v.entity_id
+LEFT JOIN below ON below.a = v.entity_id
+"""
