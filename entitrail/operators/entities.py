@@ -141,6 +141,36 @@ def lookup(keys: DataFrame, responses: DataFrame, run_ts: dt.datetime) -> DataFr
     return j.withColumn("usable", usable).withColumn("reason", reason)
 
 
+def lookup_worklist(updates: DataFrame, responses: DataFrame) -> DataFrame:
+    """Companies without a usable answer since their newest feed update.
+
+    ``updates`` are feed updates with ``first_received_at``, which stands in for
+    a missing update time.  ``failures`` counts the distinct unusable answers
+    received since that update.
+    """
+    newest = updates.groupBy("entity_id").agg(
+        F.max(F.coalesce("updated_at", "first_received_at")).alias("last_update_at")
+    )
+    answers = entity_documents(responses).select(
+        F.col("request_key").alias("entity_id"), "status", "received_at", body_digest(), F.col("reason").isNull().alias("ok")
+    )
+    usable = answers.where("ok").groupBy("entity_id").agg(F.max("received_at").alias("last_answer_at"))
+    waiting = newest.join(usable, "entity_id", "left").where(
+        F.col("last_answer_at").isNull() | (F.col("last_answer_at") < F.col("last_update_at"))
+    )
+    failed = (
+        answers.where("NOT ok")
+        .distinct()
+        .join(waiting.select("entity_id", "last_update_at"), "entity_id")
+        .where(F.col("received_at") >= F.col("last_update_at"))
+        .groupBy("entity_id")
+        .agg(F.count(F.lit(1)).alias("failures"))
+    )
+    return waiting.join(failed, "entity_id", "left").select(
+        "entity_id", "last_update_at", "last_answer_at", F.coalesce("failures", F.lit(0)).alias("failures")
+    )
+
+
 def staging_rows(lookups: DataFrame, run_ts: dt.datetime) -> DataFrame:
     """Whole staging rows to upsert from usable lookups.
 

@@ -29,14 +29,24 @@ MAX_SEEDS = 20
 
 
 def flatten_trees(docs: DataFrame, doc_cols: list[str]) -> DataFrame:
-    """Every node of every document, then the edges they declare.
+    """The edges every document declares: ``tree_edges`` of its ``tree_nodes``."""
+    return tree_edges(tree_nodes(docs, doc_cols))
+
+
+def tree_edges(nodes: DataFrame) -> DataFrame:
+    """One edge per non-top node whose own number and parent field are both non-empty.
+
+    The parent is the node's parent field, not the enclosing node.
+    """
+    return nodes.where((F.col("node_pos") > 0) & (F.length("parent_id") > 0) & (F.length("child_id") > 0))
+
+
+def tree_nodes(docs: DataFrame, doc_cols: list[str]) -> DataFrame:
+    """Every node of every document.
 
     ``docs`` has the identity columns ``doc_cols`` and ``body``.  Returns
     ``doc_cols`` plus node_pos (preorder, top is 0, nodes without a number
-    counted), parent_id, child_id and basis, one row per non-top node whose
-    own number and parent field are both non-empty.  The parent is the
-    node's parent field, not the enclosing node; descendants of any node are
-    visited either way.
+    counted), parent_id, child_id (the node's own number) and basis.
     """
     spark = docs.sparkSession
     work_root(spark)
@@ -81,8 +91,7 @@ def flatten_trees(docs: DataFrame, doc_cols: list[str]) -> DataFrame:
         "node_pos",
         F.row_number().over(Window.partitionBy(*doc_cols).orderBy("pos")) - 1,
     )
-    non_empty = (F.length("parent_id") > 0) & (F.length("child_id") > 0)
-    return numbered.where((F.size("pos") > 0) & non_empty).select(
+    return numbered.select(
         *doc_cols, F.col("node_pos").cast("int").alias("node_pos"), "parent_id", "child_id", "basis"
     )
 

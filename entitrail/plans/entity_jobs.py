@@ -7,7 +7,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from entitrail.operators import entities as EN
-from entitrail.plans.feed_jobs import DEFAULT_RUN_TS, FEED_AFTER_CURSOR_ALL_SQL, feed_after_cursor_all
+from entitrail.plans.feed_jobs import (
+    DEFAULT_RUN_TS,
+    FEED_AFTER_CURSOR_ALL_SQL,
+    FEED_UPDATES_SQL,
+    feed_after_cursor_all,
+    feed_updates,
+)
 from entitrail.session import run_folder
 from entitrail.sources.tables import TableStore, read_landed, read_stored
 
@@ -60,6 +66,11 @@ def staging_upsert(spark: SparkSession, data_dir: str, run_ts: dt.datetime = DEF
     return store.write("entity_staging", staged)
 
 
+def lookup_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Companies to look up again: no usable answer has landed since their newest feed update."""
+    return EN.lookup_worklist(feed_updates(spark, data_dir), _responses(spark, data_dir))
+
+
 # --- reference SQL (DuckDB, over the tables registered as views by name) ------
 
 # Distinct lookups with the quarantine reason, first match wins.
@@ -181,3 +192,15 @@ SELECT entity_id, name, legal_form, industry_code, industry_desc, address, posta
        municipality, bankrupt, in_liquidation, registered_on, {_RUN_TS_SQL}, is_deleted, deleted_on
 FROM won
 """
+
+# Companies whose newest usable answer is older than their newest feed update, with the failures since.
+LOOKUP_WORKLIST_SQL = f"""
+WITH u AS (
+  SELECT entity_id, max(coalesce(updated_at, first_received_at)) AS last_update_at FROM ({FEED_UPDATES_SQL}) GROUP BY entity_id
+), d AS ({_DOCS_SQL}),
+a AS (
+  SELECT u.*, (SELECT max(received_at) FROM d WHERE request_key = entity_id AND reason IS NULL) AS last_answer_at FROM u
+)
+SELECT *, (SELECT count(*) FROM d WHERE request_key = entity_id AND reason IS NOT NULL AND received_at >= last_update_at) AS failures
+FROM a WHERE last_answer_at IS NULL OR last_answer_at < last_update_at
+"""

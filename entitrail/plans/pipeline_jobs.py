@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from entitrail.operators import trees as TR
+from entitrail.operators.ownership import ownership_history as edge_history
 from entitrail.plans.refresh import ownership_report, refresh_groups
 from entitrail.plans.sync import SyncFailed, catch_up_daily, prepared_elements, seeded_store, sync_entities
 from entitrail.session import run_folder
 from entitrail.sources.landed import latest_per_key
-from entitrail.sources.tables import read_landed
+from entitrail.sources.tables import TableStore, read_landed
 
 UTC = dt.timezone.utc
 # Run time of a single entity sync: the end of the landed data.
@@ -179,6 +180,26 @@ def group_refresh_uncapped(spark: SparkSession, data_dir: str) -> DataFrame:
     return _refresh(spark, data_dir, "group_refresh_uncapped", False).edges
 
 
+def group_refresh_resume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The edge table after a refresh that stopped once its edges were written, then ran again.
+
+    The second run starts from the edges the first one wrote and upserts the
+    same ones, so none is lost or doubled.  It then writes every ownership path.
+    """
+    store = seeded_store(spark, run_folder(spark, "group_refresh_resume"), data_dir)
+    search, documents = (read_landed(spark, data_dir, t) for t in ("search_pages", "group_documents"))
+    refresh_groups(store, search, documents, REFRESH_RUN_TS)
+    edges = refresh_groups(store, search, documents, REFRESH_RUN_TS).edges
+    store.write("ownership_paths", ownership_report(edges))
+    return edges
+
+
+def ownership_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who owned whom and when, from all group documents, written as a table."""
+    store = TableStore(spark, run_folder(spark, "ownership_history"))
+    return store.write("ownership_history", edge_history(read_landed(spark, data_dir, "group_documents")))
+
+
 def run_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summary figures of one uncapped entity sync and one group refresh."""
     store, run = _one_sync(spark, data_dir, "run_counts", page_size=None, quarantine=True)

@@ -28,6 +28,8 @@ from entitrail.sources.landed import feed_elements
 from entitrail.sources.tables import TableStore
 
 UTC = dt.timezone.utc
+# Keys a run could not load.
+QUARANTINE = "entity_id STRING, status INT, received_at TIMESTAMP, run_ts TIMESTAMP, reason STRING"
 
 
 class SyncFailed(RuntimeError):

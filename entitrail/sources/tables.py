@@ -58,7 +58,7 @@ def _read_seed(spark: SparkSession, path: str, name: str) -> DataFrame:
     return add_columns(read_parquet(spark, path, own), schema, schemas.STAGING_DELETION_DEFAULTS)
 
 
-def empty(spark: SparkSession, schema: T.StructType) -> DataFrame:
+def empty(spark: SparkSession, schema: T.StructType | str) -> DataFrame:
     """A table that has never been written reads as empty, with its schema."""
     return spark.createDataFrame([], schema)
 
@@ -223,7 +223,7 @@ class TableStore:
         fs.create(p, False).close()
         return self.read(HISTORY, before=f"{tag}~")
 
-    def read_all(self, name: str, schema: T.StructType) -> DataFrame:
+    def read_all(self, name: str, schema: T.StructType | str) -> DataFrame:
         """Union of the newest committed version of every tag (append-style outputs)."""
         latest = self._latest(name)
         if not latest:

@@ -89,6 +89,18 @@ def test_history_stream_replay_equals_clean_run(spark, tmp_path, feed_landing):
     assert names == [(A, "Første"), (A, "Nytt navn"), (B, "Andre")]
 
 
+def test_stream_quarantine_lists_keys_of_every_batch(spark, tmp_path, feed_landing):
+    responses = landed(spark, [
+        (A, 200, "<html>", "2026-09-01 12:00:00"),
+        (A, 200, company(A, "Første"), "2026-09-03 12:00:00"),
+    ])
+    store = seeded(spark, tmp_path)
+    LS.history_stream(spark, feed_landing, store, responses, str(tmp_path / "ckpt"))
+    got = rows_of(LS.stream_quarantine(store), "batch_day", "entity_id", "reason", "status")
+    assert [(str(r[0]), *r[1:]) for r in got] == [
+        ("2026-09-01", A, "not_json", 200), ("2026-09-01", B, "no_response", None), ("2026-09-02", A, "not_json", 200)]
+
+
 def test_daily_catch_up_resumes_after_stop(spark, tmp_path, feed_landing):
     from entitrail.plans.sync import catch_up_daily, prepared_elements
 
