@@ -9,6 +9,7 @@ the batch that needs it, or, in the quarantining sync, sets the key aside.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -132,13 +133,17 @@ def lookup(keys: DataFrame, responses: DataFrame, run_ts: dt.datetime) -> DataFr
     """
     wanted = responses.join(keys.select(F.col("entity_id").alias("request_key")), "request_key", "left_semi")
     found = entity_documents(latest_per_key(wanted, run_ts))
-    j = keys.join(found, keys.entity_id == found.request_key, "left").drop("request_key")
+    return judged(keys.join(found, keys.entity_id == found.request_key, "left").drop("request_key"))
+
+
+def judged(lookups: DataFrame) -> DataFrame:
+    """Keys with their chosen response, marked ``usable`` or not, with a ``reason`` where there is none."""
     usable = F.coalesce(
         F.col("status").isin(404, 410) | ((F.col("status") == 200) & F.col("reason").isNull()),
         F.lit(False),
     )
     reason = F.when(F.col("status").isNull(), F.lit("no_response")).otherwise(F.col("reason"))
-    return j.withColumn("usable", usable).withColumn("reason", reason)
+    return lookups.withColumn("usable", usable).withColumn("reason", reason)
 
 
 def lookup_worklist(updates: DataFrame, responses: DataFrame) -> DataFrame:
@@ -171,16 +176,17 @@ def lookup_worklist(updates: DataFrame, responses: DataFrame) -> DataFrame:
     )
 
 
-def staging_rows(lookups: DataFrame, run_ts: dt.datetime) -> DataFrame:
+def staging_rows(lookups: DataFrame, run_ts: dt.datetime | Column, by: Sequence[str] = ()) -> DataFrame:
     """Whole staging rows to upsert from usable lookups.
 
     A 200 gives its document, keyed by the document's own number; a 410 a
     tombstone keyed by the requested number (deleted, every other column
     NULL); a 404 nothing.  When several keys yield one number, the greatest
-    key wins.
+    key wins, within each value of the ``by`` columns, which come first.
     """
     d = F.col("doc")
     doc_rows = lookups.where(F.col("usable") & (F.col("status") == 200)).select(
+        *by,
         F.col("entity_id").alias("key"),
         d["organisasjonsnummer"].alias("entity_id"),
         *document_columns(d),
@@ -191,6 +197,7 @@ def staging_rows(lookups: DataFrame, run_ts: dt.datetime) -> DataFrame:
         if f.name not in ("entity_id", "fetched_at", "is_deleted")
     }
     tomb = lookups.where(F.col("usable") & (F.col("status") == 410)).select(
+        *by,
         F.col("entity_id").alias("key"),
         F.col("entity_id"),
         *[null_cols[c].alias(c) for c in STAGING_DATA if c in null_cols],
@@ -198,14 +205,16 @@ def staging_rows(lookups: DataFrame, run_ts: dt.datetime) -> DataFrame:
     )
     rows = doc_rows.unionByName(tomb)
     winner = F.max(F.struct(F.col("key"), *[F.col(c) for c in STAGING_DATA])).alias("w")
-    picked = rows.groupBy("entity_id").agg(winner)
+    picked = rows.groupBy(*by, "entity_id").agg(winner)
+    at = run_ts if isinstance(run_ts, Column) else F.lit(run_ts).cast("timestamp")
     return picked.select(
+        *by,
         "entity_id",
         *[F.col(f"w.{c}").alias(c) for c in STAGING_DATA if c not in ("is_deleted", "deleted_on")],
-        F.lit(run_ts).cast("timestamp").alias("fetched_at"),
+        at.alias("fetched_at"),
         F.col("w.is_deleted").alias("is_deleted"),
         F.col("w.deleted_on").alias("deleted_on"),
-    ).select([f.name for f in schemas.STAGING.fields])
+    ).select(*by, *[f.name for f in schemas.STAGING.fields])
 
 
 def upsert_staging(staging: DataFrame, rows: DataFrame) -> DataFrame:

@@ -15,8 +15,9 @@ from pyspark.sql import types as T
 
 from entitrail.operators import trees as TR
 from entitrail.operators.ownership import ownership_history as edge_history
+from entitrail.plans.catch_up import catch_up_daily
 from entitrail.plans.refresh import ownership_report, refresh_groups
-from entitrail.plans.sync import SyncFailed, catch_up_daily, prepared_elements, seeded_store, sync_entities
+from entitrail.plans.sync import SyncFailed, prepared_elements, seeded_store, sync_entities
 from entitrail.session import run_folder
 from entitrail.sources.landed import latest_per_key
 from entitrail.sources.tables import TableStore, read_landed

@@ -166,29 +166,3 @@ def seeded_store(spark, root: str, data_dir: str) -> TableStore:
         root,
         seed={t: f"{data_dir}/{t}.parquet" for t in schemas.STORED_TABLES},
     )
-
-
-def catch_up_daily(
-    store: TableStore,
-    elements: DataFrame,
-    responses: DataFrame,
-    first_ts: dt.datetime,
-    runs: int,
-) -> DataFrame:
-    """One uncapped sync per day from ``first_ts``, each seeing only what had landed.
-
-    Run n writes its tables under tag n, the cursor last.  A run whose
-    cursor version exists has completed and is skipped, so calling this
-    again on the same store after a stop resumes at the first unfinished
-    run, and redoes that run from the state the runs before it left.
-    """
-    done = set(store.versions("load_cursor"))
-    for n in range(runs):
-        tag = f"{n:010d}"
-        if tag in done:
-            continue
-        run_ts = first_ts + dt.timedelta(days=n)
-        sync_entities(
-            store, elements, responses, run_ts, page_size=None, quarantine=True, tag=tag, before=tag
-        ).release()
-    return store.read("entity_history")

@@ -102,7 +102,8 @@ def test_stream_quarantine_lists_keys_of_every_batch(spark, tmp_path, feed_landi
 
 
 def test_daily_catch_up_resumes_after_stop(spark, tmp_path, feed_landing):
-    from entitrail.plans.sync import catch_up_daily, prepared_elements
+    from entitrail.plans.catch_up import catch_up_daily
+    from entitrail.plans.sync import prepared_elements
 
     pages = spark.read.schema(schemas.LANDED).parquet(feed_landing)
     responses = landed(spark, [
