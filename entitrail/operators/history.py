@@ -90,48 +90,53 @@ def close_changed(history: DataFrame, staging: DataFrame, run_ts: dt.datetime) -
     return p.select(_history_select({"valid_to": ts, "is_current": F.lit(False)}))
 
 
-def _merge_parts(history: DataFrame, staging: DataFrame, run_ts: dt.datetime):
-    """(closed history, open versions after closing, entities still open)."""
-    ts = F.lit(run_ts).cast(T.TimestampType())
-    closed = history.where(~is_open())
-    p = _paired(history, staging)
-    close = F.col("s_deleted").eqNullSafe(True) | (
-        F.col("s_deleted").eqNullSafe(False) & (F.size(_changed_columns()) > 0)
-    )
-    p = p.withColumn("_close", close)
-    after = p.select(
-        _history_select(
-            {
-                "valid_to": F.when(F.col("_close"), ts).otherwise(F.col("valid_to")),
-                "is_current": F.when(F.col("_close"), F.lit(False)).otherwise(F.col("is_current")),
-            }
-        )
-    )
-    still_open = p.where(~F.col("_close")).select("entity_id")
-    return closed, after, still_open
+def _differs_sql(v: str, s: str) -> str:
+    folds = {c: "false" if c in schemas.TRACKED_FLAGS else "''" for c in schemas.TRACKED}
+    return " OR ".join(f"coalesce({v}.{c}, {e}) <> coalesce({s}.{c}, {e})" for c, e in folds.items())
 
 
-def new_versions(history: DataFrame, staging: DataFrame, run_ts: dt.datetime, first_id: int | None = None) -> DataFrame:
-    """A new open version for each live staged company left without one.
+def merge_changes(history: DataFrame, staging: DataFrame, run_ts: dt.datetime) -> DataFrame:
+    """The open versions after one merge, and those it closed; ``opened`` marks the new ones.
 
-    Tracked values are copied unfolded.  Ids are unique and above every id
-    in ``history`` (``first_id`` when given); they are fixed once written.
+    Versions closed before the merge are not touched and not returned, which
+    lets a store write only what changes.  A company's open versions (mostly
+    one) meet its staged row in a single join.  Tracked values are copied
+    unfolded.  New ids are unique and above every id in ``history``; they are
+    fixed once written.
     """
-    _, _, still_open = _merge_parts(history, staging, run_ts)
-    if first_id is None:
-        first_id = next_version_id(history)
-    live = staging.where(F.col("is_deleted").eqNullSafe(False))
-    fresh = live.join(still_open, "entity_id", "left_anti")
-    return fresh.select(
-        (F.lit(first_id) + F.monotonically_increasing_id()).alias("version_id"),
-        "entity_id",
-        *schemas.TRACKED,
-        F.lit(run_ts).cast(T.TimestampType()).alias("valid_from"),
-        F.lit(None).cast(T.TimestampType()).alias("valid_to"),
-        F.lit(True).alias("is_current"),
+    columns = ", ".join(HISTORY_COLS)
+    values = {c: f"s.{c}" for c in ["entity_id", *schemas.TRACKED]} | {
+        "version_id": "_id", "valid_from": "_now", "valid_to": "CAST(NULL AS TIMESTAMP)", "is_current": "true"
+    }
+    new = ", ".join(f"'{c}', {values[c]}" for c in HISTORY_COLS)
+    old = {c: f"v.{c}" for c in HISTORY_COLS} | {"valid_to": "_now", "is_current": "false"}
+    ended = ", ".join(f"'{c}', {old[c]}" for c in HISTORY_COLS)
+    ends = f"(s.is_deleted <=> true OR (s.is_deleted <=> false AND ({_differs_sql('v', 's')})))"
+
+    versions = current(history).groupBy("entity_id").agg(F.expr(f"collect_list(struct({columns})) AS versions"))
+    staged = staging.selectExpr("entity_id", f"struct(entity_id, is_deleted, {', '.join(schemas.TRACKED)}) AS s")
+    met = versions.join(staged, "entity_id", "full").select(
+        F.coalesce("versions", F.array()).alias("versions"),
+        "s",
+        (F.lit(next_version_id(history)) + F.monotonically_increasing_id()).alias("_id"),
+        F.lit(run_ts).cast(T.TimestampType()).alias("_now"),
+    )
+    return (
+        met.selectExpr("*", f"transform(versions, v -> if({ends}, named_struct({ended}), v)) AS after")
+        .selectExpr(
+            "after",
+            f"if(s.is_deleted <=> false AND NOT exists(after, v -> v.is_current), array(named_struct({new})), array()) AS fresh",
+        )
+        .selectExpr("inline(concat(transform(after, v -> struct(v, false AS opened)), transform(fresh, v -> struct(v, true AS opened))))")
+        .select("v.*", "opened")
     )
 
 
+def new_versions(history: DataFrame, staging: DataFrame, run_ts: dt.datetime) -> DataFrame:
+    """A new open version for each live staged company left without one."""
+    return merge_changes(history, staging, run_ts).where("opened").drop("opened")
+
+
 def next_version_id(history: DataFrame) -> int:
     top = history.agg(F.max("version_id")).first()[0]
     return 1 if top is None else int(top) + 1
@@ -139,22 +144,7 @@ def next_version_id(history: DataFrame) -> int:
 
 def merge(history: DataFrame, staging: DataFrame, run_ts: dt.datetime) -> DataFrame:
     """History after one type 2 merge of staging at ``run_ts``."""
-    closed, after, _ = _merge_parts(history, staging, run_ts)
-    opened = new_versions(history, staging, run_ts)
-    return closed.select(HISTORY_COLS).unionByName(after).unionByName(opened)
-
-
-def merge_changes(history: DataFrame, staging: DataFrame, run_ts: dt.datetime) -> tuple[DataFrame, DataFrame]:
-    """One merge as (open versions after it, versions it closed).
-
-    Versions closed before the merge are not touched and not returned: the
-    merged history is they plus the two parts, which lets a store write only
-    what changes.
-    """
-    _, after, _ = _merge_parts(history, staging, run_ts)
-    opened = new_versions(history, staging, run_ts)
-    now_open = after.where(is_open()).unionByName(opened)
-    return now_open, after.where(~is_open())
+    return history.where(~is_open()).select(HISTORY_COLS).unionByName(merge_changes(history, staging, run_ts).drop("opened"))
 
 
 def as_of(history: DataFrame, t: dt.datetime) -> DataFrame:

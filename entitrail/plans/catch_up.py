@@ -105,16 +105,25 @@ def _apply_runs(store, elements, responses, first_ts, first_run, runs, mark) ->
     )
     unusable = written(unusable.repartitionByRange("run", "entity_id"), "catch-up-unusable")
 
-    with ThreadPoolExecutor(2) as side:
+    def save_cursor(n: int) -> None:
+        moved = FD.set_mark(store.read("load_cursor", _tag(n)), first_ts + n * DAY, marks[n - first_run + 1])
+        store.write("load_cursor", moved, _tag(n))
+
+    # A run's cursor is saved while the next run works.  After a stop in between, that run is
+    # redone from the state before it, and its tables replace those already written.
+    with ThreadPoolExecutor(3) as side:
+        saved = None
         for n in range(first_run, runs):
-            tag, now = _tag(n), first_ts + n * DAY
+            tag = _tag(n)
             changed = rows.where(F.col("run") == n).drop("run")
             failed = side.submit(store.write, "quarantine", unusable.where(F.col("run") == n).drop("run"), tag)
             staging = EN.upsert_staging(store.read("entity_staging", tag), changed)
             staged = side.submit(store.write, "entity_staging", staging, tag)
             # The first run settles what staging and history disagreed on before; later ones only their own rows.
             merged = staged.result() if n == first_run else changed
-            store.write_history(*HI.merge_changes(store.read("entity_history", tag), merged, now), tag)
-            failed.result(), staged.result()
-            cursor = store.read("load_cursor", tag)
-            store.write("load_cursor", FD.set_mark(cursor, now, marks[n - first_run + 1]), tag)
+            changes = HI.merge_changes(store.read("entity_history", tag), merged, first_ts + n * DAY)
+            store.write_history(changes.drop("opened"), tag)
+            for written_before in filter(None, (failed, staged, saved)):
+                written_before.result()
+            saved = side.submit(save_cursor, n)
+        saved.result()

@@ -140,8 +140,7 @@ def sync_entities(
 
     rows = EN.staging_rows(lookups, run_ts).persist()
     new_staging = store.write("entity_staging", EN.upsert_staging(staging, rows), tag)
-    now_open, closed_now = HI.merge_changes(history, new_staging, run_ts)
-    new_history = store.write_history(now_open, closed_now, tag)
+    new_history = store.write_history(HI.merge_changes(history, new_staging, run_ts).drop("opened"), tag)
     new_cursor = None
     if write_cursor:
         new_cursor = store.write(

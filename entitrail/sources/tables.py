@@ -190,12 +190,10 @@ class TableStore:
         marker = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}/v=*/_BASE")
         return {m.getPath().getParent().getName() for m in (fs.globStatus(marker) or [])}
 
-    def write_history(
-        self, open_rows: DataFrame, closed_rows: DataFrame, tag: str | None = None, base: bool = False
-    ) -> DataFrame:
-        """Write a history version from its open versions and the versions it closed.
+    def write_history(self, rows: DataFrame, tag: str | None = None, base: bool = False) -> DataFrame:
+        """Write a history version: all its open versions, and the versions it closed.
 
-        With ``base`` the closed rows are the whole closed history and nothing
+        With ``base`` the closed ones are the whole closed history and nothing
         is inherited.  Both parts are checked together against the key and
         required columns before the version is committed.  Returns the whole
         history as of this version.
@@ -204,9 +202,8 @@ class TableStore:
         attempt = f"{time.time_ns():020d}{uuid.uuid4().hex[:6]}"
         path = f"{self.root}/{HISTORY}/v={tag}-{attempt}"
         # One write job lays out both parts; an empty part has no folder.
-        rows = open_rows.withColumn("part", F.lit("open")).unionByName(
-            closed_rows.withColumn("part", F.lit("closed"))
-        )
+        is_open = F.coalesce(F.col("is_current"), F.lit(False))
+        rows = rows.withColumn("part", F.when(is_open, "open").otherwise("closed"))
         rows.write.partitionBy("part").parquet(path)
         p, fs = self._fs(path)
         parts = [s.getPath().toString() for s in fs.listStatus(p) if s.getPath().getName().startswith("part=")]
@@ -246,8 +243,7 @@ class TableStore:
         write fails.
         """
         if name == HISTORY:
-            is_open = F.coalesce(F.col("is_current"), F.lit(False))
-            return self.write_history(df.where(is_open), df.where(~is_open), tag, base=True)
+            return self.write_history(df, tag, base=True)
         tag = tag or self.next_tag(name)
         attempt = f"{time.time_ns():020d}{uuid.uuid4().hex[:6]}"
         path = f"{self.root}/{name}/v={tag}-{attempt}"

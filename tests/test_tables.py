@@ -67,10 +67,10 @@ def test_history_versions_inherit_closed_parts(spark, tmp_path):
     )
     history = store.read("entity_history")
     full = rows_of(HI.merge(history, staging, T2))
-    got = rows_of(store.write_history(*HI.merge_changes(history, staging, T2), "0000000001"))
+    got = rows_of(store.write_history(HI.merge_changes(history, staging, T2).drop("opened"), "0000000001"))
     assert got == full and len(got) == 3
     # A second merge changes nothing, and the closed part of the first is inherited.
-    again = store.write_history(*HI.merge_changes(store.read("entity_history"), staging, T2), "0000000002")
+    again = store.write_history(HI.merge_changes(store.read("entity_history"), staging, T2).drop("opened"), "0000000002")
     assert rows_of(again) == full
     # A whole write is a base: nothing earlier is inherited.
     store.write("entity_history", spark.createDataFrame([], schemas.HISTORY), "0000000003")
