@@ -21,12 +21,14 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("data_dir", help="folder holding the landed and stored tables as <name>.parquet")
     parser.add_argument("out", help="new folder for the result")
     parser.add_argument("--master", default=None, help="Spark master, e.g. local[*]; the default comes from spark-submit")
+    parser.add_argument("--folder", default=None, help="where a job that can resume keeps its tables, e.g. entity_sync_daily")
     args = parser.parse_args(argv)
 
     module, _, func = args.job.rpartition(".")
     job = getattr(importlib.import_module(f"entitrail.plans.{module}"), func)
     spark = get_session(f"entitrail-{func}", args.master)
-    job(spark, args.data_dir).write.parquet(args.out)
+    resumed = {"folder": args.folder} if args.folder else {}
+    job(spark, args.data_dir, **resumed).write.parquet(args.out)
 
 
 if __name__ == "__main__":

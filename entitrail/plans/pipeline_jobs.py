@@ -92,9 +92,13 @@ def entity_sync_uncapped(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read("entity_history")
 
 
-def entity_sync_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Catch-up replay: one uncapped sync per day, each seeing only what had landed."""
-    store = seeded_store(spark, run_folder(spark, "entity_sync_daily"), data_dir)
+def entity_sync_daily(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Catch-up replay: one uncapped sync per day, each seeing only what had landed.
+
+    Tables go to ``folder``, by default a new one.  Called again with the
+    folder of a stopped replay, it resumes after the last completed day.
+    """
+    store = seeded_store(spark, folder or run_folder(spark, "entity_sync_daily"), data_dir)
     elements, responses = _sync_inputs(spark, data_dir)
     return catch_up_daily(store, elements, responses, DAILY_FIRST_TS, DAILY_RUNS)
 

@@ -15,7 +15,9 @@ every open version and ``part=closed`` only the versions closed by that write.
 versions never change again, so a version inherits the closed parts of the
 versions before it, back to the last full write (marked ``_BASE``) or the
 seed.  A run therefore writes the open set and what it closed, not the whole
-history, and one commit marker still publishes both together.
+history, and one commit marker still publishes both together.  Every
+``FULL_HISTORY_EVERY`` versions the whole history is written once, so that a
+read never opens more folders than that.
 """
 
 from __future__ import annotations
@@ -31,6 +33,8 @@ from pyspark.sql import types as T
 from entitrail import schemas
 
 HISTORY = "entity_history"
+#: History versions after which all closed ones are written together again.
+FULL_HISTORY_EVERY = 20
 
 
 def read_parquet(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -157,15 +161,9 @@ class TableStore:
 
     def _read_history(self, latest: dict[str, str], tags: list[str]) -> DataFrame:
         """History as of the last of ``tags``: its open part and every inherited closed part."""
-        bases = self._bases(HISTORY)
+        heirs, from_seed = self._since_full(latest, tags)
         present = self._history_parts()
-        wanted = [f"{latest[tags[-1]]}/part=open"]
-        from_seed = True
-        for t in reversed(tags):
-            wanted.append(f"{latest[t]}/part=closed")
-            if latest[t].rsplit("/", 1)[-1] in bases:
-                from_seed = False
-                break
+        wanted = [f"{latest[tags[-1]]}/part=open", *(f"{latest[t]}/part=closed" for t in heirs)]
         paths = [w for w in wanted if "/".join(w.rsplit("/", 2)[-2:]) in present]
         df = self.spark.read.schema(schemas.HISTORY).parquet(*paths) if paths else empty(self.spark, schemas.HISTORY)
         if from_seed and HISTORY in self.seed:
@@ -173,6 +171,12 @@ class TableStore:
             df = df.unionByName(seed.where(~F.coalesce(F.col("is_current"), F.lit(False))))
         return df
 
+    def _since_full(self, latest: dict[str, str], tags: list[str]) -> tuple[list[str], bool]:
+        """The last of ``tags`` back to the newest full write, and whether there is none."""
+        bases = self._bases(HISTORY)
+        full = [i for i, t in enumerate(tags) if latest[t].rsplit("/", 1)[-1] in bases]
+        return (tags[full[-1] :], False) if full else (tags, True)
+
     def _history_parts(self) -> set[str]:
         """'v=<tag>-<attempt>/part=<open|closed>' for every part folder that exists."""
         p, fs = self._fs(f"{self.root}/{HISTORY}")
@@ -201,8 +205,12 @@ class TableStore:
         tag = tag or self.next_tag(HISTORY)
         attempt = f"{time.time_ns():020d}{uuid.uuid4().hex[:6]}"
         path = f"{self.root}/{HISTORY}/v={tag}-{attempt}"
-        # One write job lays out both parts; an empty part has no folder.
         is_open = F.coalesce(F.col("is_current"), F.lit(False))
+        latest = self._latest(HISTORY)
+        if not base and len(self._since_full(latest, [t for t in sorted(latest) if t < tag])[0]) >= FULL_HISTORY_EVERY:
+            rows = rows.unionByName(self.read(HISTORY, before=tag).where(~is_open))
+            base = True
+        # One write job lays out both parts; an empty part has no folder.
         rows = rows.withColumn("part", F.when(is_open, "open").otherwise("closed"))
         rows.write.partitionBy("part").parquet(path)
         p, fs = self._fs(path)

@@ -40,3 +40,12 @@ def rows_of(df, *cols):
         (tuple(r[c] for c in cols) for r in df.collect()),
         key=lambda row: tuple((True, 0) if v is None else (False, v) for v in row),
     )
+
+
+def data_folder(spark, folder, **tables):
+    """A data folder for jobs, with the given DataFrames as tables and the others empty."""
+    declared = {t: schemas.LANDED for t in schemas.LANDED_TABLES} | schemas.STORED_TABLES
+    for name, schema in declared.items():
+        df = tables.get(name, spark.createDataFrame([], schema))
+        df.coalesce(1).write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)

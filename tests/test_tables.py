@@ -76,3 +76,18 @@ def test_history_versions_inherit_closed_parts(spark, tmp_path):
     store.write("entity_history", spark.createDataFrame([], schemas.HISTORY), "0000000003")
     assert store.read("entity_history").count() == 0
     assert rows_of(store.read("entity_history", before="0000000003")) == full
+
+
+def test_history_is_written_whole_now_and_then(spark, tmp_path, monkeypatch):
+    from entitrail.operators import history as HI
+    from entitrail.sources import tables
+
+    monkeypatch.setattr(tables, "FULL_HISTORY_EVERY", 2)
+    store = TableStore(spark, str(tmp_path))
+    for n in range(1, 6):
+        row = ("800000001", str(n), *[None] * 10, at("2026-01-01 00:00:00"), False, None)
+        changes = HI.merge_changes(store.read("entity_history"), spark.createDataFrame([row], schemas.STAGING), at(f"2026-01-0{n} 00:00:00"))
+        store.write_history(changes.drop("opened"), f"{n:010d}")
+        assert rows_of(store.read("entity_history"), "name", "is_current") == [(str(i), i == n) for i in range(1, n + 1)]
+    assert len(list(tmp_path.glob("entity_history/*/_BASE"))) == 2
+    assert store.read("entity_history", before="0000000004").count() == 3
