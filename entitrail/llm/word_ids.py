@@ -10,8 +10,8 @@ from tokenizers import Tokenizer
 
 #: Words remembered by a worker before the older ones are let go, which bounds its memory.
 REMEMBERED = 300_000
-#: ASCII letters, then signs that start neither a contraction nor a special string.
-_PLAIN = re.compile(rb"([A-Za-z]+)([!\"#$%&()*+,./:;=>?@^_`{|}~-]*)")
+#: Letters of Western European languages, then signs that start neither a contraction nor a special string.
+_PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!\"#$%&()*+,./:;=>?@^_`{|}~-]*)")
 
 
 class Remembered(dict):
@@ -38,18 +38,25 @@ class Remembered(dict):
 def plain_pieces(tokenizer: Tokenizer) -> Callable[[bytes], list[str] | None]:
     """A quick way to cut simple words as the tokenizer's own normaliser and splitter do.
 
-    Gives None for any other word.  Whether the tokenizer lower-cases letters
-    and splits signs off them is tried out once.
+    Gives None for any other word.  How the tokenizer spells each letter, and
+    whether it keeps letters together and splits signs off them, is tried out once.
     """
     normal, split = tokenizer.normalizer, tokenizer.pre_tokenizer
-    letters, signs = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz", "!\"#$%&()*+,./:;=>?@^_`{|}~-"
-    tried = split.pre_tokenize_str(normal.normalize_str(letters + signs)) if normal and split else []
-    if [x for x, _ in tried] != [letters.lower(), signs]:
+    if not normal or not split:
+        return lambda word: None
+
+    def cut(text: str) -> list[str]:
+        return [piece for piece, _ in split.pre_tokenize_str(normal.normalize_str(text))]
+
+    letters = [c for c in map(chr, range(256)) if _PLAIN.fullmatch(c)]
+    signs = "!\"#$%&()*+,./:;=>?@^_`{|}~-"
+    spelt = str.maketrans({c: "".join(cut(c)) for c in letters})
+    if cut("".join(letters) + signs) != ["".join(letters).translate(spelt), signs]:
         return lambda word: None
 
     def pieces(word: bytes) -> list[str] | None:
-        found = _PLAIN.fullmatch(word)
-        return [x.decode() for x in (found[1].lower(), found[2]) if x] if found else None
+        found = _PLAIN.fullmatch(word.decode())
+        return [x for x in (found[1].translate(spelt), found[2]) if x] if found else None
 
     return pieces
 

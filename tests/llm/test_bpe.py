@@ -25,6 +25,7 @@ def test_matches_library(spark, path):
     rng = random.Random(6)
     alphabets = ["abcdefghijklmnopqrstuvwxyz", "aeiou", "éüßñçİΣσς", "0123456789", ".,!?'\"#$-_", "漢字かな한국", "🙂👩‍👩‍👧̈́", "thing"]
     texts = [None, "", " \t\n", "İ Σς<|startoftext|>a<|endoftext|><|ENDOFTEXT|>", "x y z\x1f\x85 ̈a é", "I'll don'T we'RE"]
+    texts.append(" ".join(f"{a}{b}x{sign}" for a, b, sign in zip(map(chr, range(0xA1, 0x180)), "aÀÿ×ß" * 45, ".,;-'" * 45)))
     texts += [
         " ".join("".join(rng.choice(rng.choice(alphabets)) for _ in range(rng.randint(1, 12))) for _ in range(60))
         for _ in range(150)
