@@ -5,7 +5,8 @@ rolling hash over the hashes of neighbouring lines decides where a chunk ends.
 An insertion earlier in a text shifts no later boundary, and a passage copied
 into many texts is cut the same way in all of them.  Chunks of several lines
 that occur more than once are found by digest, compared byte for byte with
-their first occurrence, and removed everywhere but there.
+their first occurrence, and removed everywhere but there.  The newline that closes a
+chunk is not compared: the last chunk of a text has none.
 """
 
 from __future__ import annotations
@@ -45,7 +46,8 @@ def _repeats(docs: DataFrame, lines_per_chunk: int) -> DataFrame:
     """``key``, ``drop``: the numbers of a text's chunks that repeat an earlier one byte for byte."""
 
     def digests(text):
-        found = [(i, xxhash.xxh3_128_digest(c.encode())) for i, c in enumerate(cut(text or "", lines_per_chunk)) if has_lines(c)]
+        chunks = [c.removesuffix("\n") for c in cut(text or "", lines_per_chunk)]
+        found = [(i, xxhash.xxh3_128_digest(c.encode())) for i, c in enumerate(chunks) if has_lines(c)]
         return [x[0] for x in found], [x[1] for x in found]
 
     places = written(exploded(docs, ["id", "key"], ["text"], digests, "no int, digest binary"), "line-passages")
@@ -57,7 +59,7 @@ def _repeats(docs: DataFrame, lines_per_chunk: int) -> DataFrame:
     )
 
     def texts(text, found):
-        chunks = cut(text or "", lines_per_chunk)
+        chunks = [c.removesuffix("\n") for c in cut(text or "", lines_per_chunk)]
         return [x["no"] for x in found], [x["digest"] for x in found], [x["first"] for x in found], [chunks[x["no"]] for x in found]
 
     chunks = exploded(

@@ -22,9 +22,9 @@ def by_hand(docs):
     for i, text in sorted(docs):
         kept = []
         for chunk in cut(text or "", 3):
-            if not (has_lines(chunk) and chunk in seen):
+            if not (has_lines(chunk) and chunk.removesuffix("\n") in seen):
                 kept.append(chunk)
-            seen.add(chunk)
+            seen.add(chunk.removesuffix("\n"))
         out[i] = "".join(kept)
     return out
 
@@ -37,6 +37,16 @@ def test_matches_one_pass_in_order(spark):
     assert len(got[12]) < len(docs[12][1]) / 2, "most of a long passage is found wherever it stands"
 
 
+def test_passage_at_the_end_of_one_text_and_inside_another(spark):
+    footer = "\n".join(f"terms of use, part {i}" for i in range(40))
+    while not cut(footer + "\nmore", 3)[-1] == "more" or not has_lines(cut(footer, 3)[-1]):
+        footer = footer.rpartition("\n")[0]
+    docs = [(1, footer), (2, footer + "\nmore")]
+    got = drop_repeated_passages(spark.createDataFrame(docs, "doc_id long, text string"))
+    kept = {r.doc_id: r.text for r in got.collect()}
+    assert kept[1] == footer and footer.split("\n")[-1] not in kept[2].split("\n")
+
+
 def test_cut_keeps_every_character():
     for text in texts():
         assert "".join(cut(text or "", 3)) == (text or "")
