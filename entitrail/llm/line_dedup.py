@@ -1,16 +1,20 @@
 """Removal of line passages that repeat across a corpus.
 
-Texts are cut into chunks of whole lines at boundaries chosen by content: a
-rolling hash over the hashes of neighbouring lines decides where a chunk ends.
-An insertion earlier in a text shifts no later boundary, and a passage copied
-into many texts is cut the same way in all of them.  Chunks of several lines
-that occur more than once are found by digest, compared byte for byte with
-their first occurrence, and removed everywhere but there.  The newline that closes a
-chunk is not compared: the last chunk of a text has none.
+A passage is two or more neighbouring lines with words.  Every pair of such
+neighbours is looked up by digest, so a repeated passage is found wherever it
+stands and whatever surrounds it.  For long passages, texts are also cut into
+chunks of whole lines at boundaries chosen by content: a rolling hash over the
+hashes of neighbouring lines decides where a chunk ends, so that a passage
+copied into many texts is mostly cut the same way in all of them.  A repeated
+chunk spares comparing the pairs inside it.  What is found by digest is
+compared byte for byte with its first occurrence before it is removed.
 """
 
 from __future__ import annotations
 
+import re
+from bisect import bisect_left
+
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,42 +41,79 @@ def cut(text: str, lines_per_chunk: int) -> list[str]:
     return [*chunks, "".join(lines[start:])] if start < len(lines) else chunks
 
 
-def has_lines(chunk: str) -> bool:
-    """Whether at least two lines of the chunk hold more than white space."""
-    return sum(not x.isspace() and x != "" for x in chunk.split("\n")) > 1
+def passages(text: str, lines_per_chunk: int) -> list[tuple[int, int]]:
+    """First and last line of every pair of neighbouring lines with words, and of every chunk with more of them.
+
+    White space between two lines with words belongs to the pair.
+    """
+    worded = [i for i, x in enumerate(text.split("\n")) if x and not x.isspace()]
+    found, at = list(zip(worded, worded[1:])), 0
+    for chunk in cut(text, lines_per_chunk):
+        end = at + chunk.removesuffix("\n").count("\n") + 1
+        own = worded[bisect_left(worded, at) : bisect_left(worded, end)]
+        if len(own) > 2:
+            found.append((own[0], own[-1]))
+        at = end
+    return found
+
+
+def covering(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Few of the spans that together hold every line of all of them."""
+    chosen: list[tuple[int, int]] = []
+    for start, end in sorted(spans, key=lambda x: (x[0], -x[1])):
+        if chosen and end <= chosen[-1][1]:
+            continue
+        if len(chosen) > 1 and start <= chosen[-2][1] + 1:
+            chosen.pop()
+        chosen.append((start, end))
+    return chosen
 
 
 def _repeats(docs: DataFrame, lines_per_chunk: int) -> DataFrame:
-    """``key``, ``drop``: the numbers of a text's chunks that repeat an earlier one byte for byte."""
+    """``key``, ``drop``: first and last lines of a text's passages that repeat an earlier one byte for byte."""
 
     def digests(text):
-        chunks = [c.removesuffix("\n") for c in cut(text or "", lines_per_chunk)]
-        found = [(i, xxhash.xxh3_128_digest(c.encode())) for i, c in enumerate(chunks) if has_lines(c)]
-        return [x[0] for x in found], [x[1] for x in found]
-
-    places = written(exploded(docs, ["id", "key"], ["text"], digests, "no int, digest binary"), "line-passages")
-    first = places.groupBy("digest").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("id", "key", "no")).alias("first"))
-    suspects = (
+        lines, found = (text or "").split("\n"), passages(text or "", lines_per_chunk)
+        return (
+            [x[0] for x in found],
+            [x[1] for x in found],
+            [xxhash.xxh3_128_digest("\n".join(lines[a : b + 1]).encode()) for a, b in found],
+        )
+
+    places = written(
+        exploded(docs, ["id", "key"], ["text"], digests, "start int, end int, digest binary"), "line-passages"
+    )
+    place = F.struct("id", "key", "start", "end")
+    first = places.groupBy("digest").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("first"))
+    # In a run of equal lines, a pair that shares a line with the first pair is no second occurrence.
+    apart = (F.col("first.key") != F.col("key")) | (F.col("first.end") < F.col("start"))
+    suspects = written(
         places.join(first.where("n > 1"), "digest")
+        .withColumn("is_first", place == F.col("first"))
+        .where(F.col("is_first") | apart)
         .groupBy("key")
-        .agg(F.collect_set(F.struct("no", "digest", (F.struct("id", "key", "no") == F.col("first")).alias("first"))).alias("found"))
+        .agg(F.collect_set(F.struct("start", "end", "digest", "is_first")).alias("found")),
+        "line-suspects",
     )
 
     def texts(text, found):
-        chunks = [c.removesuffix("\n") for c in cut(text or "", lines_per_chunk)]
-        return [x["no"] for x in found], [x["digest"] for x in found], [x["first"] for x in found], [chunks[x["no"]] for x in found]
+        lines = text.split("\n")
+        later = {(x["start"], x["end"]): x["digest"] for x in found if not x["is_first"]}
+        spans = [(a, b, later[a, b], False) for a, b in covering(list(later))]
+        spans += [(x["start"], x["end"], x["digest"], True) for x in found if x["is_first"]]
+        return *map(list, zip(*spans)), ["\n".join(lines[a : b + 1]) for a, b, _, _ in spans]
 
-    chunks = exploded(
+    compared = exploded(
         docs.select("key", "text").join(suspects, "key"), ["key"], ["text", "found"], texts,
-        "no int, digest binary, first boolean, chunk string",
+        "start int, end int, digest binary, is_first boolean, passage string",
     )
-    originals = chunks.where("first").select("digest", F.col("chunk").alias("original")).distinct()
+    originals = compared.where("is_first").select("digest", F.col("passage").alias("original")).distinct()
     return (
-        chunks.where("not first")
+        compared.where("not is_first")
         .join(originals, "digest")
-        .where("chunk = original")
+        .where("passage = original")
         .groupBy("key")
-        .agg(F.collect_set("no").alias("drop"))
+        .agg(F.collect_set(F.struct("start", "end")).alias("drop"))
     )
 
 
@@ -82,8 +123,8 @@ def _cleaned(docs: DataFrame, id_col: str, text_col: str, lines_per_chunk: int)
     def rewrite(text, drop):
         if not drop:
             return text, 0
-        chunks, gone = cut(text, lines_per_chunk), set(drop)
-        return "".join(c for i, c in enumerate(chunks) if i not in gone), len(gone)
+        gone = {i for x in drop for i in range(x["start"], x["end"] + 1)}
+        return "".join(x for i, x in enumerate(re.findall(r"[^\n]*\n|[^\n]+", text)) if i not in gone), len(gone)
 
     return with_derived(
         rows.join(_repeats(rows, lines_per_chunk), "key", "left"), ["id", "row", "text"], ["text", "drop"], rewrite,
@@ -96,11 +137,14 @@ def drop_repeated_passages(
 ) -> DataFrame:
     """All rows and columns of ``docs``, with repeated passages gone from the text.
 
-    A passage is a chunk of at least two lines with words.  Its occurrence in
+    A passage is at least two neighbouring lines with words.  Its occurrence in
     the row with the smallest id stays (nulls first), and the earliest one
-    within that text; every other occurrence goes.  Rows that agree in id and
-    text count as one occurrence.  A text may end up empty; a null text stays
-    null.
+    within that text; every other occurrence goes.  A line that ends one
+    repeated passage and begins another goes with either, so every removed line
+    still stands in an earlier place.  Single lines that repeat stay.  Rows that
+    agree in id and text count as one occurrence.  A text may end up empty; a
+    null text stays null.  ``lines_per_chunk`` changes only the work, not the
+    result.
     """
     return unpacked(_cleaned(docs, id_col, text_col, lines_per_chunk), docs, text_col, "kept")
 
@@ -108,7 +152,7 @@ def drop_repeated_passages(
 def passage_report(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lines_per_chunk: int = LINES_PER_CHUNK
 ) -> DataFrame:
-    """Per row: the id, chunks removed, characters before and after, and the kept text."""
+    """Per row: the id, lines removed, characters before and after, and the kept text."""
     return _cleaned(docs, id_col, text_col, lines_per_chunk).select(
         F.col("id").alias(id_col),
         "n_removed",
