@@ -3,7 +3,7 @@
 The encoding of a string ends in exactly one token, and what stands before
 that token is the encoding of a shorter prefix.  For every prefix the encoder
 therefore stores one number, its last token: of all tokens that end there
-(found by a suffix automaton over the vocabulary), the one that may follow the
+(found by an Aho-Corasick automaton over the vocabulary), the one that may follow the
 last token of the prefix before it.  Two tokens may stand side by side when no
 merge across their border would have come first.  Following the stored tokens
 back from the end gives the ids.
