@@ -7,7 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from entitrail.llm import bpe, language, line_dedup, packing, quality_rules, repeated_strings, simhash, warc
+from entitrail.llm import (
+    bpe, clusters, filter_audit, language, line_dedup, packing, quality_rules, repeated_strings, simhash, token_files, warc,
+)
+from entitrail.session import run_folder
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -78,3 +81,22 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     model = language.fit(docs.where(~F.col("held_out")).select(F.col("doc_id").alias("id"), "text", "lang"))
     return language.predict(docs, model, ["doc_id", "held_out"])
+
+
+def token_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's token ids as the written files give them back."""
+    folder = run_folder(spark, "token-files")
+    token_files.write_token_files(_table(spark, data_dir, "documents"), folder, word_tokenizer(), end_id=2)
+    return token_files.read_token_files(spark, folder).select(
+        "doc_id", "start", F.floor(F.octet_length("ids") / 4).alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
+    )
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of every embedding after ten rounds with eight centroids."""
+    return clusters.clustered(_table(spark, data_dir, "embeddings"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters remove from each source in all 120 orders."""
+    return filter_audit.audit_text_filters(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
