@@ -22,12 +22,10 @@ LANDED = T.StructType(
     ]
 )
 
-# Name of the column that receives text the JSON parser could not map.
-CORRUPT = "_corrupt_record"
-
-# Change-feed page body; updates stay raw JSON so each can be parsed by itself.
-FEED_PAGE_BODY = f"_embedded STRUCT<oppdaterteEnheter: ARRAY<STRING>>, {CORRUPT} STRING"
+# Change-feed page body, with its updates parsed or, where one of them is no object, as raw JSON.
 FEED_UPDATE = "oppdateringsid STRING, dato STRING, organisasjonsnummer STRING, endringstype STRING"
+FEED_PAGE_BODY = f"_embedded STRUCT<oppdaterteEnheter: ARRAY<STRUCT<{FEED_UPDATE}>>>"
+FEED_PAGE_RAW = "_embedded STRUCT<oppdaterteEnheter: ARRAY<STRING>>"
 
 # Company document.  Dates and booleans stay text until validated.
 ENTITY_BODY = (
@@ -37,12 +35,11 @@ ENTITY_BODY = (
     "forretningsadresse STRUCT<adresse: ARRAY<STRING>, postnummer: STRING, "
     "poststed: STRING, kommunenummer: STRING>, "
     "konkurs STRING, underAvvikling STRING, "
-    "registreringsdatoEnhetsregisteret STRING, slettedato STRING, "
-    f"{CORRUPT} STRING"
+    "registreringsdatoEnhetsregisteret STRING, slettedato STRING"
 )
 
 # Search page: hits stay raw JSON so each can be parsed field by field.
-SEARCH_PAGE_BODY = f"_embedded STRUCT<enheter: ARRAY<STRING>>, {CORRUPT} STRING"
+SEARCH_PAGE_BODY = "_embedded STRUCT<enheter: ARRAY<STRING>>"
 SEARCH_HIT = "organisasjonsnummer STRING, naeringskode1 STRUCT<kode: STRING>"
 # Typed on its own: a hit whose flag is text or a number must not lose its
 # other fields, and must not count as a boolean true either.

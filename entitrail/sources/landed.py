@@ -16,24 +16,25 @@ from pyspark.sql import functions as F
 from entitrail import schemas
 from entitrail.functions.columns import bad_date
 
-_CORRUPT_OPTS = {"columnNameOfCorruptRecord": schemas.CORRUPT, "mode": "PERMISSIVE"}
+_STRICT = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
 
 
-def parse_json(body: str | Column, ddl: str) -> Column:
-    """Parse a body with a declared schema that carries a corrupt-record column."""
-    return F.from_json(F.col(body) if isinstance(body, str) else body, ddl, _CORRUPT_OPTS)
+def parse_object(body: str | Column, ddl: str) -> Column:
+    """The JSON object in a body, read with a declared schema; NULL when the body is anything else.
 
+    The body is parsed as the first of two list items.  Text after the object,
+    a second object or a cut-off one breaks the list or changes its length.  A
+    field of another type than declared is read as NULL.
+    """
+    text = F.col(body) if isinstance(body, str) else body
+    items = F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), f"ARRAY<STRUCT<{ddl}>>", _STRICT)
+    return F.when(F.size(items) == 2, items[0])
 
-def parsed_ok(parsed: Column, body: str = "body") -> Column:
-    """True when the body is one JSON object and nothing else.
 
-    A field of another type than declared is read as NULL and does not make
-    the object unusable.
-    """
-    whole = F.col(body).rlike(r"\}\s*$")
-    return F.coalesce(
-        whole & (parsed[schemas.CORRUPT].isNull() | F.from_json(body, "map<string,string>").isNotNull()), F.lit(False)
-    ) & parsed.isNotNull()
+def is_json(body: str) -> Column:
+    """True when the body is exactly one JSON value of any kind; never NULL."""
+    items = F.from_json(F.concat(F.lit("["), F.col(body), F.lit(",{}]")), "ARRAY<STRING>", _STRICT)
+    return F.coalesce(F.size(items) == 2, F.lit(False))
 
 
 def body_digest(body: str = "body") -> Column:
@@ -72,31 +73,34 @@ def latest_per_key(landed: DataFrame, run_ts: dt.datetime | None = None, key: st
 def feed_page_reason(pages: DataFrame) -> DataFrame:
     """Add ``reason``: why a landed feed page carries no usable update list.
 
-    'status' for a non-200 page, 'not_json' when the body is NULL or not a
-    JSON object of the feed's shape, 'no_envelope' when the update list is
-    absent.  Pages with a present list, empty or not, get NULL.
+    'status' for a non-200 page, 'not_json' when the body is NULL or not JSON,
+    'no_envelope' when the JSON has no update list.  Pages with a present list,
+    empty or not, get NULL.
     """
-    j = parse_json("body", schemas.FEED_PAGE_BODY)
-    return pages.withColumn("_page", j).withColumn(
+    updates = parse_object("body", schemas.FEED_PAGE_RAW)["_embedded"]["oppdaterteEnheter"]
+    return pages.withColumn(
         "reason",
         F.when(F.col("status") != 200, F.lit("status"))
-        .when(~parsed_ok(F.col("_page")), F.lit("not_json"))
-        .when(F.col("_page._embedded.oppdaterteEnheter").isNull(), F.lit("no_envelope")),
+        .when(updates.isNotNull(), F.lit(None))
+        .when(is_json("body"), F.lit("no_envelope"))
+        .otherwise(F.lit("not_json")),
     )
 
 
+def _page_updates() -> Column:
+    """The updates of a page; only where the list can't be read whole are they read one by one."""
+    whole = parse_object("body", schemas.FEED_PAGE_BODY)["_embedded"]["oppdaterteEnheter"]
+    items = parse_object("body", schemas.FEED_PAGE_RAW)["_embedded"]["oppdaterteEnheter"]
+    return F.coalesce(whole, F.transform(items, lambda x: F.from_json(x, schemas.FEED_UPDATE)))
+
+
 def feed_elements(pages: DataFrame) -> DataFrame:
-    """One row per update element of every usable 200 page, copies included.
+    """One row per update element of every 200 page with a JSON body, copies included.
 
-    Elements are read one by one, so a mistyped field affects no other.  An
-    element without a usable update id or a company number fails the job.
+    A mistyped field affects no other.  An element without a usable update id
+    or a company number fails the job.
     """
-    usable = feed_page_reason(pages).where(F.col("reason").isNull())
-    el = usable.select(
-        "request_key",
-        "received_at",
-        F.explode("_page._embedded.oppdaterteEnheter").alias("element"),
-    ).withColumn("u", F.from_json("element", schemas.FEED_UPDATE))
+    el = pages.where(F.col("status") == 200).select("request_key", "received_at", F.explode(_page_updates()).alias("u"))
     update_id = F.col("u.oppdateringsid").try_cast("bigint")
     entity_id = F.col("u.organisasjonsnummer")
     checked_id = F.when(
@@ -140,17 +144,17 @@ def entity_documents(responses: DataFrame) -> DataFrame:
     """Parse 200 bodies and add the quarantine ``reason`` for every response.
 
     Reasons, first match wins: 'status' (not 200, 404 or 410), 'not_json'
-    (a 200 whose body is NULL or not a JSON object of the document's shape),
+    (a 200 whose body is NULL or not a JSON object),
     'no_key' (no company number), 'bad_date' (a present date that is not a
     real YYYY-MM-DD day).  Loadable rows get NULL.
     """
-    doc = F.when(F.col("status") == 200, parse_json("body", schemas.ENTITY_BODY))
+    doc = F.when(F.col("status") == 200, parse_object("body", schemas.ENTITY_BODY))
     d = F.col("doc")
     return responses.withColumn("doc", doc).withColumn(
         "reason",
         F.when(~F.col("status").isin(200, 404, 410), F.lit("status"))
         .when(F.col("status") != 200, F.lit(None))
-        .when(~parsed_ok(d), F.lit("not_json"))
+        .when(d.isNull(), F.lit("not_json"))
         .when(d["organisasjonsnummer"].isNull(), F.lit("no_key"))
         .when(
             bad_date(d["registreringsdatoEnhetsregisteret"]) | bad_date(d["slettedato"]),
@@ -168,7 +172,7 @@ def search_hits(pages: DataFrame) -> DataFrame:
     within the page's list.  ``konkurs`` and ``in_group`` are true only for a
     JSON boolean true: text, numbers, NULL or a missing field do not count.
     """
-    j = parse_json("body", schemas.SEARCH_PAGE_BODY)
+    j = parse_object("body", schemas.SEARCH_PAGE_BODY)
     exploded = pages.select(
         F.col("request_key").cast("decimal(38,0)").alias("page_no"),
         F.posexplode(j["_embedded"]["enheter"]).alias("hit_pos", "hit"),
@@ -185,19 +189,6 @@ def search_hits(pages: DataFrame) -> DataFrame:
 
 
 def search_page_ok() -> Column:
-    """True for a 200 search page whose body is a JSON object of the page's shape."""
-    return (F.col("status") == 200) & parsed_ok(parse_json("body", schemas.SEARCH_PAGE_BODY))
-
-
-__all__ = [
-    "parse_json",
-    "parsed_ok",
-    "body_digest",
-    "latest_per_key",
-    "feed_page_reason",
-    "feed_elements",
-    "feed_updates",
-    "entity_documents",
-    "search_hits",
-    "search_page_ok",
-]
+    """True for a 200 search page with a JSON body."""
+    return (F.col("status") == 200) & is_json("body")
+

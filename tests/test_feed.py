@@ -136,3 +136,38 @@ def test_top_and_heavy_hitters(spark):
 def test_volume_daily_null_day_group(pages):
     got = rows_of(FD.update_volume_daily(LD.feed_updates(pages)), "day", "change_type", "updates")
     assert (None, "Sletting", 1) in got and (dt.date(2026, 8, 10), "Ny", 1) in got
+
+
+ODD_BODIES = {  # body -> reason, deliberately broken for the test
+    '{"_embedded":{"oppdaterteEnheter":[]}} oops}': "not_json",
+    '{"_embedded":{"oppdaterteEnheter":[]}}{"a":1}': "not_json",
+    '{"_embedded":{"oppdaterteEnheter":[]}},{"a":1}': "not_json",
+    '{"_embedded":{"oppdaterteEnheter":[]}}]': "not_json",
+    '{"_embedded":{"oppdaterteEnheter":[': "not_json",
+    "": "not_json",
+    "<html>": "not_json",
+    "[]": "no_envelope",
+    "123": "no_envelope",
+    '"x"': "no_envelope",
+    "null": "no_envelope",
+    "{}": "no_envelope",
+    '{"_embedded":{"oppdaterteEnheter":7}}': "no_envelope",
+    ' {"_embedded":{"oppdaterteEnheter":[]}}\n': None,
+}
+
+
+def test_a_page_is_exactly_one_json_value(spark):
+    pages = landed(spark, [(b, 200, b, "2026-09-01 00:00:00") for b in ODD_BODIES])
+    assert {r["body"]: r["reason"] for r in LD.feed_page_reason(pages).collect()} == ODD_BODIES
+
+
+def test_text_after_a_page_hides_its_updates(spark):
+    good = feed_page([(1, None, "81", "Ny")])
+    pages = landed(spark, [("1", 200, good, "2026-09-01 00:00:00"), ("2", 200, good.replace("81", "82") + "x", "2026-09-01 00:00:00")])
+    assert rows_of(LD.feed_elements(pages), "entity_id") == [("81",)]
+
+
+def test_an_update_that_is_no_object_fails_the_job(spark):
+    page = feed_page([(1, None, "81", "Ny")]).replace("[{", "[5, {", 1)
+    with pytest.raises(Exception, match="feed element without"):
+        LD.feed_elements(landed(spark, [("1", 200, page, "2026-09-01 00:00:00")])).collect()
