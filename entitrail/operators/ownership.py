@@ -10,17 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from entitrail import schemas
 from entitrail.operators.trees import tree_edges, tree_nodes
-from entitrail.sources.landed import parse_object
 
 _DOC = ["received_at", "request_key", "copy"]
 
 
 def _distinct_documents(docs: DataFrame) -> DataFrame:
     """Each distinct 200 document; those of one key and instant numbered by body."""
-    whole = (F.col("status") == 200) & parse_object("body", schemas.TREE_NODE).isNotNull()
-    bodies = docs.where(whole).groupBy("request_key", "received_at").agg(F.array_sort(F.collect_set("body")).alias("b"))
+    bodies = docs.where(F.col("status") == 200).groupBy("request_key", "received_at").agg(F.array_sort(F.collect_set("body")).alias("b"))
     return bodies.select("request_key", "received_at", F.posexplode("b").alias("copy", "body"))
 
 

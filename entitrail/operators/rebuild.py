@@ -7,6 +7,8 @@ version for each change, dated by the lookups themselves.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from entitrail.operators.history import HISTORY_COLS, is_open
 from entitrail.sources.landed import entity_documents
 
 
-def company_states(responses: DataFrame) -> DataFrame:
+def company_states(responses: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     """What each usable lookup says of a company: ``entity_id``, ``received_at``, tracked columns, ``deleted``.
 
     A 410 is a deleted state of the number asked for.  Of several states of one
@@ -33,12 +35,12 @@ def company_states(responses: DataFrame) -> DataFrame:
             "request_key",
             "status",
             "body",
-            *[data[c].alias(c) for c in schemas.TRACKED],
+            *[data[c].alias(c) for c in (*schemas.TRACKED, *also)],
             ((F.col("status") == 410) | data["is_deleted"]).alias("deleted"),
         ).alias("state"),
     )
     won = rows.groupBy("entity_id", "received_at").agg(F.max("state").alias("s"))
-    return won.select("entity_id", "received_at", *[F.col(f"s.{c}") for c in schemas.TRACKED], "s.deleted")
+    return won.select("entity_id", "received_at", *[F.col(f"s.{c}") for c in (*schemas.TRACKED, *also)], "s.deleted")
 
 
 _DATA = [f.name for f in schemas.STAGING.fields if f.name not in ("entity_id", "fetched_at")]

@@ -1,24 +1,16 @@
 """Group-structure trees: seed selection, flattening into edges, deduplication, upsert.
 
 A group-structure document is one nested JSON node whose ``children`` hold
-further nodes to any depth.  Spark schemas cannot be recursive, so each
-round parses one level: the children are declared ``array<string>`` and come
-back as raw JSON for the next round.  Every node carries the list of child
-positions leading to it; sorting by that list is preorder, which numbers the
-nodes without walking the tree in one task.
+further nodes to any depth.  Each document is read in one pass, in preorder.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from entitrail import schemas
+from entitrail.functions.tree_json import exploded, preorder
 from entitrail.operators.ranking import global_row_number
-from entitrail.session import work_root
 from entitrail.sources.landed import latest_per_key, search_hits, search_page_ok
 from entitrail.sources.tables import upsert
 
@@ -30,7 +22,7 @@ MAX_SEEDS = 20
 
 def flatten_trees(docs: DataFrame, doc_cols: list[str]) -> DataFrame:
     """The edges every document declares: ``tree_edges`` of its ``tree_nodes``."""
-    return tree_edges(tree_nodes(docs, doc_cols))
+    return tree_edges(tree_nodes(docs, doc_cols).drop("name"))
 
 
 def tree_edges(nodes: DataFrame) -> DataFrame:
@@ -41,58 +33,20 @@ def tree_edges(nodes: DataFrame) -> DataFrame:
     return nodes.where((F.col("node_pos") > 0) & (F.length("parent_id") > 0) & (F.length("child_id") > 0))
 
 
+def _numbered(body: str) -> list[tuple]:
+    return [(pos, *node) for pos, node in enumerate(preorder(body))]
+
+
 def tree_nodes(docs: DataFrame, doc_cols: list[str]) -> DataFrame:
-    """Every node of every document.
+    """Every node of every document, at any depth.
 
     ``docs`` has the identity columns ``doc_cols`` and ``body``.  Returns
     ``doc_cols`` plus node_pos (preorder, top is 0, nodes without a number
-    counted), parent_id, child_id (the node's own number) and basis.
+    counted), parent_id, child_id (the node's own number), name and basis.  A
+    body that is not a JSON object has no nodes.
     """
-    spark = docs.sparkSession
-    work_root(spark)
-    read = F.from_json("body", schemas.TREE_NODE)
-    # The parser gives up on very deep nesting and then reads no field at all.
-    lost = F.col("body").rlike(r'"children"\s*:\s*\[\s*\{') & read["children"].isNull()
-    node = F.when(lost, F.raise_error(F.lit("group document nested too deeply or broken"))).otherwise(read)
-    frontier = docs.select(
-        *doc_cols,
-        F.array().cast(T.ArrayType(T.IntegerType())).alias("pos"),
-        node.alias("n"),
-    ).select(
-        *doc_cols,
-        "pos",
-        F.col("n.organisasjonsnummer").alias("child_id"),
-        F.col("n.parentOrganisasjonsnummer").alias("parent_id"),
-        F.col("n.grunnlag").alias("basis"),
-        F.col("n.children").alias("children"),
-    ).checkpoint()
-    levels = [frontier.drop("children")]
-    while True:
-        kids = frontier.select(*doc_cols, "pos", F.posexplode("children").alias("i", "child"))
-        parsed = kids.select(
-            *doc_cols,
-            F.array_append("pos", F.col("i")).alias("pos"),
-            F.from_json("child", schemas.TREE_NODE).alias("n"),
-        )
-        nxt = parsed.select(
-            *doc_cols,
-            "pos",
-            F.col("n.organisasjonsnummer").alias("child_id"),
-            F.col("n.parentOrganisasjonsnummer").alias("parent_id"),
-            F.col("n.grunnlag").alias("basis"),
-            F.col("n.children").alias("children"),
-        ).checkpoint()
-        if nxt.isEmpty():
-            break
-        levels.append(nxt.drop("children"))
-        frontier = nxt
-    nodes = reduce(DataFrame.unionByName, levels)
-    numbered = nodes.withColumn(
-        "node_pos",
-        F.row_number().over(Window.partitionBy(*doc_cols).orderBy("pos")) - 1,
-    )
-    return numbered.select(
-        *doc_cols, F.col("node_pos").cast("int").alias("node_pos"), "parent_id", "child_id", "basis"
+    return exploded(
+        docs, doc_cols, ["body"], _numbered, "node_pos int, parent_id string, child_id string, name string, basis string"
     )
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from entitrail.operators import feed as FD
+from entitrail.operators.activity import daily_sketches, rolling_companies
 from entitrail.session import run_folder
 from entitrail.sources import landed
 from entitrail.sources.tables import TableStore, read_landed, read_stored
@@ -99,6 +100,12 @@ def approx_changed_entities_daily(spark: SparkSession, data_dir: str) -> DataFra
     return FD.changed_entities_daily_estimate(_updates(spark, data_dir))
 
 
+def approx_changed_entities_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Companies changed in the 30 days up to each day, from a written table of daily sketches."""
+    store = TableStore(spark, run_folder(spark, "changed_entities"))
+    return rolling_companies(store.write("changed_entities_daily", daily_sketches(_updates(spark, data_dir))))
+
+
 def approx_top_updated_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Companies holding at least 1% of all feed updates, with their share."""
     return FD.heavy_hitters(_updates(spark, data_dir))

@@ -9,8 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from entitrail.operators import hierarchy as H
+from entitrail.operators.common_owners import common_owners as nearest_common_owners
 from entitrail.operators.control import controlled_companies
 from entitrail.operators.directory import company_directory as directory
+from entitrail.operators.effective import effective_ownership as effective_shares
+from entitrail.operators.rings import ownership_rings as rings_of
 from entitrail.session import run_folder
 from entitrail.sources.tables import TableStore, read_stored
 
@@ -82,6 +85,21 @@ def group_member_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.member_status(H.reachable_pairs(edges), history)
 
 
+def ownership_rings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Companies that own each other in a ring, and how many outside own part of it."""
+    return rings_of(_edges(spark, data_dir))
+
+
+def effective_ownership(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each top company holds of every company below it, over all routes."""
+    return effective_shares(_edges(spark, data_dir))
+
+
+def common_owners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nearest company above all owners of each jointly owned company."""
+    return nearest_common_owners(_edges(spark, data_dir))
+
+
 def approx_group_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated number of companies reachable from each top company."""
     return H.approx_group_reach(_edges(spark, data_dir))

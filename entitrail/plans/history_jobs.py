@@ -13,7 +13,11 @@ from entitrail.operators import history as HI
 from entitrail.operators.demography import monthly_demography
 from entitrail.operators.entities import quarantine
 from entitrail.operators.rebuild import rebuild_history, repair_history
+from entitrail.operators.survival import lifetimes, survival_curves
+from entitrail.operators.valid_at import update_versions as versions_at_updates
+from entitrail.plans.feed_jobs import FEED_UPDATES_SQL
 from entitrail.session import run_folder, written
+from entitrail.sources.landed import feed_updates
 from entitrail.sources.tables import TableStore, add_columns, read_landed, read_parquet, read_stored
 
 UTC = dt.timezone.utc
@@ -120,6 +124,17 @@ def attribute_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return HI.attribute_change_counts(read_stored(spark, data_dir, "entity_history"))
 
 
+def update_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the stored history said about the company at the moment of each feed update."""
+    updates = written(feed_updates(read_landed(spark, data_dir, "feed_pages")), "feed-updates")
+    return versions_at_updates(updates, read_stored(spark, data_dir, "entity_history"))
+
+
+def company_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of companies still registered at each age, per industry division."""
+    return survival_curves(lifetimes(read_landed(spark, data_dir, "entity_responses")))
+
+
 def schema_add_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staging of the old layout brought up to date with the deletion columns."""
     raw = read_parquet(spark, f"{data_dir}/entity_staging.parquet", schemas.STAGING)
@@ -334,3 +349,12 @@ SELECT CAST(m AS DATE) AS month, division, sum(at_end)::BIGINT AS companies, cou
        count_if(at_end = 1 AND NOT at_start)::BIGINT AS entered, count_if(at_end = 0)::BIGINT AS departed
 FROM both_ends GROUP BY m, division
 """
+
+# The latest-started version valid at each update.
+UPDATE_VERSIONS_SQL = f"""
+SELECT u.update_id, u.entity_id, u.updated_at, u.change_type,
+       h.version_id, h.name, h.legal_form, h.industry_code, h.bankrupt, h.in_liquidation
+FROM ({FEED_UPDATES_SQL}) u LEFT JOIN entity_history h
+  ON h.entity_id = u.entity_id AND h.valid_from <= u.updated_at AND (h.valid_to IS NULL OR u.updated_at < h.valid_to)
+QUALIFY row_number() OVER (PARTITION BY u.update_id ORDER BY h.valid_from DESC, h.version_id DESC) = 1
+"""

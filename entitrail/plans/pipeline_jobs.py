@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from entitrail.operators import trees as TR
 from entitrail.operators.ownership import ownership_history as edge_history
+from entitrail.operators.tree_changes import document_changes
 from entitrail.plans.catch_up import catch_up_daily
 from entitrail.plans.refresh import ownership_report, refresh_groups
 from entitrail.plans.sync import SyncFailed, prepared_elements, seeded_store, sync_entities
@@ -205,6 +206,11 @@ def ownership_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.write("ownership_history", edge_history(read_landed(spark, data_dir, "group_documents")))
 
 
+def group_document_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What changed in each group's structure document since it was last fetched."""
+    return document_changes(read_landed(spark, data_dir, "group_documents"))
+
+
 def run_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summary figures of one uncapped entity sync and one group refresh."""
     store, run = _one_sync(spark, data_dir, "run_counts", page_size=None, quarantine=True)

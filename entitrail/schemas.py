@@ -46,12 +46,6 @@ SEARCH_HIT = "organisasjonsnummer STRING, naeringskode1 STRUCT<kode: STRING>"
 SEARCH_HIT_KONKURS = "konkurs BOOLEAN"
 SEARCH_HIT_IN_GROUP = "erIKonsern BOOLEAN"
 
-# One node of a group-structure tree; children stay raw JSON for the next level.
-TREE_NODE = (
-    "organisasjonsnummer STRING, parentOrganisasjonsnummer STRING, "
-    "grunnlag STRING, children ARRAY<STRING>"
-)
-
 STAGING = T.StructType(
     [
         T.StructField("entity_id", T.StringType(), False),

@@ -52,7 +52,7 @@ def test_update_id_given_as_text(spark):
         feed_updates(page([*items, {"oppdateringsid": "x", "organisasjonsnummer": "3"}])).collect()
 
 
-def test_tree_too_deep_to_read_fails(spark):
+def test_deep_trees_are_read(spark):
     def tree(depth):
         body = '{"organisasjonsnummer": "0"}'
         for i in range(1, depth):
@@ -61,5 +61,4 @@ def test_tree_too_deep_to_read_fails(spark):
         return spark.createDataFrame([("d", body)], "doc string, body string")
 
     assert flatten_trees(tree(12), ["doc"]).count() == 11
-    with pytest.raises(Exception, match="nested too deeply"):
-        flatten_trees(tree(600), ["doc"]).count()
+    assert flatten_trees(tree(600), ["doc"]).count() == 599

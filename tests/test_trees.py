@@ -5,6 +5,8 @@ Documents and numbers here are made up for the tests.
 
 import json
 
+from pyspark.sql import functions as F
+
 from entitrail import schemas
 from entitrail.operators import trees as TR
 from tests.helpers import landed, rows_of
@@ -47,6 +49,21 @@ def test_flatten_preorder_any_depth(spark):
     assert len(got) == 4 + 55 and got[-1][0] == 5 + 55
 
 
+def test_very_deep_and_broken_documents(spark):
+    """Chains of made-up companies, the deepest beyond what Python's own parser reads."""
+    def chain(depth):
+        opened = "".join(f'{{"organisasjonsnummer":"{i}","parentOrganisasjonsnummer":"{i - 1}","grunnlag":"\\u00e6 {i}","children":[' for i in range(depth))
+        return opened + "]}" * depth
+
+    bodies = {"a": chain(2000), "b": chain(30000), "broken": chain(30000)[:-7], "short": chain(3)[:-1], "list": "[]", "text": "x", "none": None}
+    docs = landed(spark, [(k, 200, b, "2026-09-01 00:00:00") for k, b in bodies.items()])
+    edges = TR.flatten_trees(docs.select("request_key", "body"), ["request_key"])
+    per_doc = {r["request_key"]: (r["n"], r["last"]) for r in edges.groupBy("request_key").agg(
+        F.count(F.lit(1)).alias("n"), F.max(F.struct("node_pos", "child_id", "basis")).alias("last")).collect()}
+    assert {k: (n, tuple(last)) for k, (n, last) in per_doc.items()} == {
+        "a": (1999, (1999, "1999", "æ 1999")), "b": (29999, (29999, "29999", "æ 29999"))}
+
+
 def test_dedupe_last_wins_and_upsert_keeps_edges(spark):
     flat = spark.createDataFrame(
         [(1, 1, "P", "C", "10%"), (1, 2, "P", "C", None), (2, 1, "P", "D", "5%")],
