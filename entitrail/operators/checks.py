@@ -12,13 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Key columns and required (NOT NULL) columns of each stored table.
-TABLE_KEYS = {
-    "entity_staging": ["entity_id"],
-    "entity_history": ["version_id"],
-    "group_edges": ["parent_id", "child_id"],
-    "load_cursor": ["source"],
-}
+from entitrail import schemas
+
+# Required (NOT NULL) columns of each stored table besides its key.
 REQUIRED = {
     "entity_staging": [],
     "entity_history": ["entity_id", "valid_from", "is_current"],
@@ -45,7 +41,7 @@ def _key_text(key: list[str]):
 
 def violations(df: DataFrame, table: str) -> DataFrame:
     """Every key, required-column and open-version violation of one table."""
-    key = TABLE_KEYS[table]
+    key = schemas.TABLE_KEYS[table]
     any_null_key = F.lit(False)
     for k in key:
         any_null_key = any_null_key | F.col(k).isNull()
@@ -119,7 +115,7 @@ def first_violation(df: DataFrame, table: str):
     NULL required column is a violation.  The open-version rule is left to
     :func:`violations`, since stored history may already break it.
     """
-    key = TABLE_KEYS[table]
+    key = schemas.TABLE_KEYS[table]
     nulls = [F.max(F.col(c).isNull().cast("int")).alias(f"_null_{c}") for c in REQUIRED[table]]
     g = df.groupBy(*key).agg(F.count(F.lit(1)).alias("_rows"), *nulls)
     bad = F.col("_rows") > 1

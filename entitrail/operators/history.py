@@ -95,14 +95,14 @@ def _differs_sql(v: str, s: str) -> str:
     return " OR ".join(f"coalesce({v}.{c}, {e}) <> coalesce({s}.{c}, {e})" for c, e in folds.items())
 
 
-def merge_changes(history: DataFrame, staging: DataFrame, run_ts: dt.datetime) -> DataFrame:
+def merge_changes(history: DataFrame, staging: DataFrame, run_ts: dt.datetime, next_id: int | None = None) -> DataFrame:
     """The open versions after one merge, and those it closed; ``opened`` marks the new ones.
 
     Versions closed before the merge are not touched and not returned, which
     lets a store write only what changes.  A company's open versions (mostly
     one) meet its staged row in a single join.  Tracked values are copied
-    unfolded.  New ids are unique and above every id in ``history``; they are
-    fixed once written.
+    unfolded.  New ids are unique and start at ``next_id``, by default above every
+    id in ``history``; they are fixed once written.
     """
     columns = ", ".join(HISTORY_COLS)
     values = {c: f"s.{c}" for c in ["entity_id", *schemas.TRACKED]} | {
@@ -118,7 +118,7 @@ def merge_changes(history: DataFrame, staging: DataFrame, run_ts: dt.datetime) -
     met = versions.join(staged, "entity_id", "full").select(
         F.coalesce("versions", F.array()).alias("versions"),
         "s",
-        (F.lit(next_version_id(history)) + F.monotonically_increasing_id()).alias("_id"),
+        (F.lit(next_version_id(history) if next_id is None else next_id) + F.monotonically_increasing_id()).alias("_id"),
         F.lit(run_ts).cast(T.TimestampType()).alias("_now"),
     )
     return (
@@ -132,6 +132,13 @@ def merge_changes(history: DataFrame, staging: DataFrame, run_ts: dt.datetime) -
     )
 
 
+def merge_rows(history: DataFrame, staged: DataFrame, run_ts: dt.datetime) -> DataFrame:
+    """Only the versions that a merge of the ``staged`` companies opens or closes."""
+    own = history.join(staged.select("entity_id"), "entity_id", "left_semi")
+    changes = merge_changes(own, staged, run_ts, next_version_id(history))
+    return changes.where("opened OR NOT is_current").drop("opened")
+
+
 def new_versions(history: DataFrame, staging: DataFrame, run_ts: dt.datetime) -> DataFrame:
     """A new open version for each live staged company left without one."""
     return merge_changes(history, staging, run_ts).where("opened").drop("opened")

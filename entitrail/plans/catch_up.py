@@ -111,19 +111,18 @@ def _apply_runs(store, elements, responses, first_ts, first_run, runs, mark) ->
 
     # A run's cursor is saved while the next run works.  After a stop in between, that run is
     # redone from the state before it, and its tables replace those already written.
-    staging, history = (store.read(t, _tag(first_run)) for t in ("entity_staging", "entity_history"))
+    history = store.read("entity_history", _tag(first_run))
     with ThreadPoolExecutor(3) as side:
         saved = None
         for n in range(first_run, runs):
             tag = _tag(n)
             changed = rows.where(F.col("run") == n).drop("run")
             failed = side.submit(store.write, "quarantine", unusable.where(F.col("run") == n).drop("run"), tag)
-            staged = side.submit(store.write, "entity_staging", EN.upsert_staging(staging, changed), tag)
+            staged = side.submit(store.upsert, "entity_staging", changed, tag)
             # The first run settles what staging and history disagreed on before; later ones only their own rows.
             merged = staged.result() if n == first_run else changed
-            changes = HI.merge_changes(history, merged, first_ts + n * DAY)
-            history = store.write_history(changes.drop("opened"), tag)
-            staging = staged.result()
+            history = store.upsert("entity_history", HI.merge_rows(history, merged, first_ts + n * DAY), tag)
+            staged.result()
             for written_before in filter(None, (failed, saved)):
                 written_before.result()
             saved = side.submit(save_cursor, n)

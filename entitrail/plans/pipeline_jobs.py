@@ -157,7 +157,7 @@ def edge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored edge table with the deduplicated tree edges upserted, written out."""
     rows = edge_dedupe(spark, data_dir)
     store = seeded_store(spark, run_folder(spark, "edge_upsert"), data_dir)
-    return store.write("group_edges", TR.upsert_edges(store.read("group_edges"), rows))
+    return store.upsert("group_edges", rows).distinct()
 
 
 def _refresh(spark: SparkSession, data_dir: str, job: str, capped: bool):

@@ -38,7 +38,7 @@ def refresh_groups(
     trees = TR.seed_trees(seeds, documents, run_ts, small_seeds=capped)
     flat = TR.flatten_trees(trees, ["seed_pos", "request_key"])
     deduped = TR.dedupe_edges(flat, ["seed_pos", "node_pos"]).checkpoint()
-    new_edges = store.write("group_edges", TR.upsert_edges(store.read("group_edges"), deduped))
+    new_edges = store.upsert("group_edges", deduped).distinct()
     return RefreshRun(seeds=seeds, edges_flat=deduped, edges=new_edges)
 
 

@@ -105,7 +105,6 @@ def sync_entities(
     ``write_cursor=False`` stops after the history write, as a crash would.
     """
     cursor = store.read("load_cursor", before)
-    staging = store.read("entity_staging", before)
     history = store.read("entity_history", before)
 
     last_id, _ = FD.cursor_mark(cursor)
@@ -139,8 +138,10 @@ def sync_entities(
         )
 
     rows = EN.staging_rows(lookups, run_ts).persist()
-    new_staging = store.write("entity_staging", EN.upsert_staging(staging, rows), tag)
-    new_history = store.write_history(HI.merge_changes(history, new_staging, run_ts).drop("opened"), tag)
+    new_staging = store.upsert("entity_staging", rows, tag)
+    # Until a store has merged once, staging and history may differ in any company; after that only in these.
+    merged_before = any(before is None or t < before for t in store.versions("entity_history"))
+    new_history = store.upsert("entity_history", HI.merge_rows(history, rows if merged_before else new_staging, run_ts), tag)
     new_cursor = None
     if write_cursor:
         new_cursor = store.write(

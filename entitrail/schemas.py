@@ -124,4 +124,12 @@ STORED_TABLES = {
     "load_cursor": CURSOR,
 }
 
+# Key columns of each stored table.
+TABLE_KEYS = {
+    "entity_staging": ["entity_id"],
+    "entity_history": ["version_id"],
+    "group_edges": ["parent_id", "child_id"],
+    "load_cursor": ["source"],
+}
+
 LANDED_TABLES = ("feed_pages", "entity_responses", "search_pages", "group_documents")

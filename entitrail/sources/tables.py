@@ -10,14 +10,11 @@ stream batch numbers; writing a tag again (a redone batch) adds a newer
 attempt of that tag, which supersedes the older one.  Replayed batches are
 therefore idempotent.
 
-The history table is stored in two parts per version: ``part=open`` holds
-every open version and ``part=closed`` only the versions closed by that write.  Closed
-versions never change again, so a version inherits the closed parts of the
-versions before it, back to the last full write (marked ``_BASE``) or the
-seed.  A run therefore writes the open set and what it closed, not the whole
-history, and one commit marker still publishes both together.  Every
-``FULL_HISTORY_EVERY`` versions the whole history is written once, so that a
-read never opens more folders than that.
+A run changes few rows of a large table.  :meth:`TableStore.upsert` therefore
+writes only the changed rows as a version of their own; readers lay the versions
+since the last whole one over it, the newest row of each key first.  After
+``WHOLE_EVERY`` versions the table is written whole again, so that a read never
+opens more folders than that.
 """
 
 from __future__ import annotations
@@ -32,9 +29,8 @@ from pyspark.sql import types as T
 
 from entitrail import schemas
 
-HISTORY = "entity_history"
-#: History versions after which all closed ones are written together again.
-FULL_HISTORY_EVERY = 20
+#: Versions with changes only after which a table is written whole again.
+WHOLE_EVERY = 20
 
 
 def read_parquet(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -143,90 +139,58 @@ class TableStore:
         """Tags with a committed version, oldest first."""
         return sorted(self._latest(name))
 
-    # --- reads and writes ----------------------------------------------------
-    def read(self, name: str, before: str | None = None) -> DataFrame:
-        """Newest committed version of a table, optionally older than tag ``before``."""
-        schema = schemas.STORED_TABLES.get(name) or self._schema_of(name)
-        latest = self._latest(name)
-        found = [t for t in sorted(latest) if before is None or t < before]
-        if found and name == HISTORY:
-            return self._read_history(latest, found)
-        if found:
-            return read_parquet(self.spark, latest[found[-1]], schema)
-        if name in self.seed:
-            if name in schemas.STORED_TABLES:
-                return _read_seed(self.spark, self.seed[name], name)
-            return self.spark.read.parquet(self.seed[name])
-        return empty(self.spark, schema)
-
-    def _read_history(self, latest: dict[str, str], tags: list[str]) -> DataFrame:
-        """History as of the last of ``tags``: its open part and every inherited closed part."""
-        heirs, from_seed = self._since_full(latest, tags)
-        present = self._history_parts()
-        wanted = [f"{latest[tags[-1]]}/part=open", *(f"{latest[t]}/part=closed" for t in heirs)]
-        paths = [w for w in wanted if "/".join(w.rsplit("/", 2)[-2:]) in present]
-        df = self.spark.read.schema(schemas.HISTORY).parquet(*paths) if paths else empty(self.spark, schemas.HISTORY)
-        if from_seed and HISTORY in self.seed:
-            seed = read_parquet(self.spark, self.seed[HISTORY], schemas.HISTORY)
-            df = df.unionByName(seed.where(~F.coalesce(F.col("is_current"), F.lit(False))))
-        return df
-
-    def _since_full(self, latest: dict[str, str], tags: list[str]) -> tuple[list[str], bool]:
-        """The last of ``tags`` back to the newest full write, and whether there is none."""
-        bases = self._bases(HISTORY)
-        full = [i for i, t in enumerate(tags) if latest[t].rsplit("/", 1)[-1] in bases]
-        return (tags[full[-1] :], False) if full else (tags, True)
-
-    def _history_parts(self) -> set[str]:
-        """'v=<tag>-<attempt>/part=<open|closed>' for every part folder that exists."""
-        p, fs = self._fs(f"{self.root}/{HISTORY}")
-        if not fs.exists(p):
-            return set()
-        glob = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{HISTORY}/v=*/part=*")
-        return {
-            f"{m.getPath().getParent().getName()}/{m.getPath().getName()}" for m in (fs.globStatus(glob) or [])
-        }
+    def _partial(self, name: str) -> set[str]:
+        """Folders of the versions that hold changed rows only."""
+        p, fs = self._fs(f"{self.root}/{name}/v=*/_CHANGES")
+        return {f"{self.root}/{name}/{m.getPath().getParent().getName()}" for m in (fs.globStatus(p) or [])}
 
-    def _bases(self, name: str) -> set[str]:
-        p, fs = self._fs(f"{self.root}/{name}")
-        if not fs.exists(p):
-            return set()
-        marker = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}/v=*/_BASE")
-        return {m.getPath().getParent().getName() for m in (fs.globStatus(marker) or [])}
+    def _mark(self, path: str, marker: str) -> None:
+        p, fs = self._fs(f"{path}/{marker}")
+        fs.create(p, False).close()
 
-    def write_history(self, rows: DataFrame, tag: str | None = None, base: bool = False) -> DataFrame:
-        """Write a history version: all its open versions, and the versions it closed.
+    def _layers(self, name: str, before: str | None) -> tuple[str | None, list[str]]:
+        """Folder of the newest whole version (None: the seed), and of the changes since, oldest first."""
+        latest, partial = self._latest(name), self._partial(name)
+        changes: list[str] = []
+        for tag in sorted((t for t in latest if before is None or t < before), reverse=True):
+            if latest[tag] not in partial:
+                return latest[tag], changes[::-1]
+            changes.append(latest[tag])
+        return None, changes[::-1]
 
-        With ``base`` the closed ones are the whole closed history and nothing
-        is inherited.  Both parts are checked together against the key and
-        required columns before the version is committed.  Returns the whole
-        history as of this version.
+    # --- reads and writes ----------------------------------------------------
+    def read(self, name: str, before: str | None = None) -> DataFrame:
+        """A table as of its newest committed version, optionally older than tag ``before``."""
+        schema = schemas.STORED_TABLES.get(name) or self._schema_of(name)
+        whole, changes = self._layers(name, before)
+        if whole:
+            table = read_parquet(self.spark, whole, schema)
+        elif name in self.seed:
+            stored = name in schemas.STORED_TABLES
+            table = _read_seed(self.spark, self.seed[name], name) if stored else self.spark.read.parquet(self.seed[name])
+        else:
+            table = empty(self.spark, schema)
+        if not changes:
+            return table
+        key = schemas.TABLE_KEYS[name]
+        if len(changes) == 1:
+            return upsert(table, read_parquet(self.spark, changes[0], schema), key)
+        version = F.regexp_extract("_metadata.file_path", r"/v=([^/]+)/", 1)
+        rows = self.spark.read.schema(schema).parquet(*changes).withColumn("_version", version)
+        newest = rows.groupBy(key).agg(F.max_by(F.struct(*schema.names), "_version").alias("_row"))
+        return upsert(table, newest.select("_row.*"), key)
+
+    def upsert(self, name: str, rows: DataFrame, tag: str | None = None) -> DataFrame:
+        """Write a version that inserts or replaces ``rows`` by key, and return the whole table as of it.
+
+        Only the rows are written, and only they are checked.  Writing a tag
+        again replaces what that tag wrote, as with :meth:`write`.
         """
-        tag = tag or self.next_tag(HISTORY)
-        attempt = f"{time.time_ns():020d}{uuid.uuid4().hex[:6]}"
-        path = f"{self.root}/{HISTORY}/v={tag}-{attempt}"
-        is_open = F.coalesce(F.col("is_current"), F.lit(False))
-        latest = self._latest(HISTORY)
-        if not base and len(self._since_full(latest, [t for t in sorted(latest) if t < tag])[0]) >= FULL_HISTORY_EVERY:
-            rows = rows.unionByName(self.read(HISTORY, before=tag).where(~is_open))
-            base = True
-        # One write job lays out both parts; an empty part has no folder.
-        rows = rows.withColumn("part", F.when(is_open, "open").otherwise("closed"))
-        rows.write.partitionBy("part").parquet(path)
-        p, fs = self._fs(path)
-        parts = [s.getPath().toString() for s in fs.listStatus(p) if s.getPath().getName().startswith("part=")]
-        written = (
-            self.spark.read.schema(schemas.HISTORY).parquet(*parts) if parts else empty(self.spark, schemas.HISTORY)
-        )
-        from entitrail.operators.checks import refuse_violations
-
-        refuse_violations(written, HISTORY)
-        if base:
-            p, fs = self._fs(f"{path}/_BASE")
-            fs.create(p, False).close()
-        p, fs = self._fs(f"{path}/_COMMITTED")
-        fs.create(p, False).close()
-        return self.read(HISTORY, before=f"{tag}~")
+        tag = tag or self.next_tag(name)
+        if len(self._layers(name, tag)[1]) + 1 >= WHOLE_EVERY:
+            return self.write(name, upsert(self.read(name, before=tag), rows, schemas.TABLE_KEYS[name]), tag)
+        self._write(name, rows.select(schemas.STORED_TABLES[name].names), tag, changes=True)
+        return self.read(name, before=f"{tag}~")
 
     def read_all(self, name: str, schema: T.StructType | str) -> DataFrame:
         """Union of the newest committed version of every tag (append-style outputs)."""
@@ -250,9 +214,9 @@ class TableStore:
         only once; a table that breaks them is never committed, and the
         write fails.
         """
-        if name == HISTORY:
-            return self.write_history(df, tag, base=True)
-        tag = tag or self.next_tag(name)
+        return self._write(name, df, tag or self.next_tag(name))
+
+    def _write(self, name: str, df: DataFrame, tag: str, changes: bool = False) -> DataFrame:
         attempt = f"{time.time_ns():020d}{uuid.uuid4().hex[:6]}"
         path = f"{self.root}/{name}/v={tag}-{attempt}"
         df.write.parquet(path)
@@ -262,8 +226,9 @@ class TableStore:
             from entitrail.operators.checks import refuse_violations
 
             refuse_violations(written, name)
-        p, fs = self._fs(f"{path}/_COMMITTED")
-        fs.create(p, False).close()
+        if changes:
+            self._mark(path, "_CHANGES")
+        self._mark(path, "_COMMITTED")
         return written
 
     def _schema_of(self, name: str) -> T.StructType:

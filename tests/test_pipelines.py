@@ -4,6 +4,7 @@ import datetime as dt
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from entitrail import schemas
 from entitrail.plans import pipeline_jobs as PJ
@@ -76,6 +77,26 @@ def test_sync_with_an_unanswered_key_writes_nothing(spark, register, tmp_path):
     assert not any(store.versions(t) for t in ("entity_staging", "entity_history", "load_cursor", "quarantine"))
 
 
+def test_a_sync_writes_no_more_for_a_larger_register(spark, register, tmp_path):
+    """Thousands of made-up companies in staging and history that the page does not touch."""
+    def written_rows(others):
+        data, run = f"{tmp_path}/data-{others}", f"{tmp_path}/run-{others}"
+        ids = spark.range(others).selectExpr("id + 1000000 AS version_id", "cast(id + 810000000 AS string) AS entity_id")
+        now = F.lit(at("2026-08-01 00:00:00"))
+        history = ids.select(*[F.col(f.name) if f.name in ids.columns else
+                               {"valid_from": now, "is_current": F.lit(True)}.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in schemas.HISTORY])
+        staging = ids.select(*[F.col("entity_id") if f.name == "entity_id" else
+                               (F.lit(False) if f.name == "is_deleted" else F.lit(None)).cast(f.dataType).alias(f.name) for f in schemas.STAGING])
+        data_folder(spark, data, entity_history=history, entity_staging=staging,
+                    feed_pages=read_landed(spark, register, "feed_pages"), entity_responses=read_landed(spark, register, "entity_responses"))
+        store = seeded_store(spark, run, data)
+        sync_entities(store, prepared_elements(read_landed(spark, data, "feed_pages")), read_landed(spark, data, "entity_responses"), PJ.SYNC_RUN_TS)
+        assert store.read("entity_staging").count() >= others
+        return [spark.read.parquet(*map(str, tmp_path.glob(f"run-{others}/{t}/v=*"))).count() for t in ("entity_staging", "entity_history")]
+
+    assert written_rows(10) == written_rows(5000)
+
+
 def test_capped_backlog_stops_at_the_failing_page(spark, register):
     hour = dt.timedelta(hours=1)
     want = after_runs((1, 200, PJ.SYNC_RUN_TS), (201, 400, PJ.SYNC_RUN_TS + hour))
@@ -86,15 +107,15 @@ def test_daily_replay_resumes_in_its_folder(spark, register, tmp_path, monkeypat
     monkeypatch.setattr(PJ, "DAILY_FIRST_TS", at("2026-09-01 00:00:00"))
     monkeypatch.setattr(PJ, "DAILY_RUNS", 4)
     whole = versions(PJ.entity_sync_daily(spark, register))
-    write = TableStore.write_history
+    upsert = TableStore.upsert
 
-    def stop_on_third_day(store, rows, tag=None, base=False):
-        if tag == "0000000002":
+    def stop_on_third_day(store, name, rows, tag=None):
+        if (name, tag) == ("entity_history", "0000000002"):
             raise InterruptedError
-        return write(store, rows, tag, base)
+        return upsert(store, name, rows, tag)
 
     with monkeypatch.context() as stopped:
-        stopped.setattr(TableStore, "write_history", stop_on_third_day)
+        stopped.setattr(TableStore, "upsert", stop_on_third_day)
         with pytest.raises(InterruptedError):
             PJ.entity_sync_daily(spark, register, str(tmp_path))
     store = TableStore(spark, str(tmp_path))

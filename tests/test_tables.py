@@ -5,7 +5,9 @@ import os
 import pytest
 
 from entitrail import schemas
+from entitrail.operators import history as HI
 from entitrail.operators.checks import ConstraintError
+from entitrail.sources import tables
 from entitrail.sources.tables import TableStore, upsert
 from tests.helpers import at, rows_of
 
@@ -51,43 +53,49 @@ def test_seeded_table_and_upsert(spark, tmp_path):
     assert rows_of(upsert(cur, new, ["source"]), "source", "last_id") == [("enheter", 9), ("konsern", None)]
 
 
-def test_history_versions_inherit_closed_parts(spark, tmp_path):
-    from entitrail.operators import history as HI
+def version(n, name, start, end=None):
+    return (n, "800000001", name, *[None] * 7, start, end, end is None)
 
-    T0, T1, T2 = at("2026-01-01 00:00:00"), at("2026-02-01 00:00:00"), at("2026-03-01 00:00:00")
+
+def staged(spark, name):
+    return spark.createDataFrame([("800000001", name, *[None] * 10, T0, False, None)], schemas.STAGING)
+
+
+T0, T1, T2 = at("2026-01-01 00:00:00"), at("2026-02-01 00:00:00"), at("2026-03-01 00:00:00")
+
+
+def test_history_changes_lie_over_the_seed(spark, tmp_path):
     seed = tmp_path / "seed"
-    spark.createDataFrame([
-        (1, "800000001", "a", None, None, None, None, None, None, None, T0, T1, False),
-        (2, "800000001", "b", None, None, None, None, None, None, None, T1, None, True),
-    ], schemas.HISTORY).write.parquet(str(seed))
+    spark.createDataFrame([version(1, "a", T0, T1), version(2, "b", T1)], schemas.HISTORY).write.parquet(str(seed))
     store = TableStore(spark, str(tmp_path / "t"), seed={"entity_history": str(seed)})
-    staging = spark.createDataFrame(
-        [("800000001", "c", None, None, None, None, None, None, None, None, None, None, T2, False, None)],
-        schemas.STAGING,
-    )
     history = store.read("entity_history")
-    full = rows_of(HI.merge(history, staging, T2))
-    got = rows_of(store.write_history(HI.merge_changes(history, staging, T2).drop("opened"), "0000000001"))
-    assert got == full and len(got) == 3
-    # A second merge changes nothing, and the closed part of the first is inherited.
-    again = store.write_history(HI.merge_changes(store.read("entity_history"), staging, T2).drop("opened"), "0000000002")
-    assert rows_of(again) == full
-    # A whole write is a base: nothing earlier is inherited.
+    full = rows_of(HI.merge(history, staged(spark, "c"), T2))
+    assert rows_of(store.upsert("entity_history", HI.merge_rows(history, staged(spark, "c"), T2), "0000000001")) == full
+    # A second merge changes nothing, and the first one's changes still count.
+    again = HI.merge_rows(store.read("entity_history"), staged(spark, "c"), T2)
+    assert again.isEmpty() and rows_of(store.upsert("entity_history", again, "0000000002")) == full
+    # After a whole write nothing earlier counts.
     store.write("entity_history", spark.createDataFrame([], schemas.HISTORY), "0000000003")
     assert store.read("entity_history").count() == 0
     assert rows_of(store.read("entity_history", before="0000000003")) == full
 
 
-def test_history_is_written_whole_now_and_then(spark, tmp_path, monkeypatch):
-    from entitrail.operators import history as HI
-    from entitrail.sources import tables
-
-    monkeypatch.setattr(tables, "FULL_HISTORY_EVERY", 2)
+def test_tables_are_written_whole_now_and_then(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "WHOLE_EVERY", 3)
     store = TableStore(spark, str(tmp_path))
-    for n in range(1, 6):
-        row = ("800000001", str(n), *[None] * 10, at("2026-01-01 00:00:00"), False, None)
-        changes = HI.merge_changes(store.read("entity_history"), spark.createDataFrame([row], schemas.STAGING), at(f"2026-01-0{n} 00:00:00"))
-        store.write_history(changes.drop("opened"), f"{n:010d}")
+    for n in range(1, 8):
+        changes = HI.merge_rows(store.read("entity_history"), staged(spark, str(n)), at(f"2026-01-0{n} 00:00:00"))
+        store.upsert("entity_history", changes, f"{n:010d}")
         assert rows_of(store.read("entity_history"), "name", "is_current") == [(str(i), i == n) for i in range(1, n + 1)]
-    assert len(list(tmp_path.glob("entity_history/*/_BASE"))) == 2
+    assert len(list(tmp_path.glob("entity_history/*/_CHANGES"))) == 5
     assert store.read("entity_history", before="0000000004").count() == 3
+
+
+def test_redone_changes_replace_their_own(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    store.write("group_edges", edges(spark, [("P", "C", "1%"), ("P", "D", "1%")]), "0000000001")
+    store.upsert("group_edges", edges(spark, [("P", "C", "2%"), ("P", "E", "2%")]), "0000000002")
+    store.upsert("group_edges", edges(spark, [("P", "C", None)]), "0000000002")
+    assert rows_of(store.upsert("group_edges", edges(spark, [("P", "D", "3%")]), "0000000003")) == [("P", "C", None), ("P", "D", "3%")]
+    with pytest.raises(ConstraintError):
+        store.upsert("group_edges", edges(spark, [("P", "C", "1%"), ("P", "C", "2%")]), "0000000004")
