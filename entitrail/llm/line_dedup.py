@@ -25,6 +25,8 @@ from entitrail.session import written
 
 #: A chunk ends after one line in this many, on average.
 LINES_PER_CHUNK = 3
+#: A very common passage is compared in groups of about this many of its places.
+_GROUP = 100
 
 
 def cut(text: str, lines_per_chunk: int) -> list[str]:
@@ -84,33 +86,40 @@ def _repeats(docs: DataFrame, lines_per_chunk: int) -> DataFrame:
         exploded(docs, ["id", "key"], ["text"], digests, "start int, end int, digest binary"), "line-passages"
     )
     place = F.struct("id", "key", "start", "end")
-    first = places.groupBy("digest").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("first"))
+    # Written before the join, so that Spark can split the rows of a very common digest there.
+    first = written(
+        places.groupBy("digest").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("first")).where("n > 1"), "line-firsts"
+    )
     # In a run of equal lines, a pair that shares a line with the first pair is no second occurrence.
     apart = (F.col("first.key") != F.col("key")) | (F.col("first.end") < F.col("start"))
     suspects = written(
-        places.join(first.where("n > 1"), "digest")
+        places.join(first, "digest")
         .withColumn("is_first", place == F.col("first"))
         .where(F.col("is_first") | apart)
         .groupBy("key")
-        .agg(F.collect_set(F.struct("start", "end", "digest", "is_first")).alias("found")),
+        .agg(F.collect_set(F.struct("start", "end", "digest", "is_first", "n")).alias("found")),
         "line-suspects",
     )
 
     def texts(text, found):
         lines = text.split("\n")
-        later = {(x["start"], x["end"]): x["digest"] for x in found if not x["is_first"]}
-        spans = [(a, b, later[a, b], False) for a, b in covering(list(later))]
-        spans += [(x["start"], x["end"], x["digest"], True) for x in found if x["is_first"]]
-        return *map(list, zip(*spans)), ["\n".join(lines[a : b + 1]) for a, b, _, _ in spans]
+        later = {(x["start"], x["end"]): x for x in found if not x["is_first"]}
+        spans = [later[at] for at in covering(list(later))] + [x for x in found if x["is_first"]]
+        columns = [[x[name] for x in spans] for name in ("start", "end", "digest", "is_first", "n")]
+        return *columns, ["\n".join(lines[x["start"] : x["end"] + 1]) for x in spans]
 
     compared = exploded(
         docs.select("key", "text").join(suspects, "key"), ["key"], ["text", "found"], texts,
-        "start int, end int, digest binary, is_first boolean, passage string",
+        "start int, end int, digest binary, is_first boolean, n long, passage string",
     )
-    originals = compared.where("is_first").select("digest", F.col("passage").alias("original")).distinct()
+    groups = F.ceil(F.col("n") / _GROUP)
+    originals = compared.where("is_first").select(
+        "digest", F.explode(F.sequence(F.lit(0).cast("long"), groups - 1)).alias("group"), F.col("passage").alias("original")
+    ).distinct()
     return (
         compared.where("not is_first")
-        .join(originals, "digest")
+        .withColumn("group", F.pmod(F.xxhash64("key", "start"), groups))
+        .join(originals, ["digest", "group"])
         .where("passage = original")
         .groupBy("key")
         .agg(F.collect_set(F.struct("start", "end")).alias("drop"))
