@@ -37,13 +37,14 @@ _PACE = 16
 class _Mixture:
     """The predictions of orders 1 and 2 in every block, and their shares of the range."""
 
-    def __init__(self, blocks: int):
-        self.after2 = np.full(blocks * _SLOTS, -1, np.int32)
-        self.after1 = np.full(blocks * _SLOTS, -1, np.int32)
+    def __init__(self, blocks: int, n_known: int):
+        nothing, kind = n_known, np.min_scalar_type(n_known)  # small numbers keep the tables in the cache
+        self.after2 = np.full(blocks * _SLOTS, nothing, kind)
+        self.after1 = np.full(blocks * _SLOTS, nothing, kind)
         self.first = np.arange(blocks) * _SLOTS
         self.before = self.last = np.zeros(blocks, np.int64)
         self.right2, self.right1 = np.full(blocks, 1 << _SHARE - 5), np.full(blocks, 1 << _SHARE - 5)
-        self.hits2, self.hits1 = np.zeros(blocks, np.int64), np.zeros(blocks, np.int64)
+        self.hits2, self.hits1 = np.zeros(blocks, np.int8), np.zeros(blocks, np.int8)
         self.steps = 0
         self._share()
 
@@ -64,12 +65,12 @@ class _Mixture:
         self.after2[self.at2] = symbols
         self.after1[self.at1] = symbols
         self.before, self.last = self.last, symbols
-        self.hits2[:n] += hit2
-        self.hits1[:n] += hit1
+        self.hits2[:n] += hit2.view(np.int8)
+        self.hits1[:n] += hit1.view(np.int8)
         self.steps += 1
         if self.steps % _PACE == 0:
             for right, hits in ((self.right2, self.hits2), (self.right1, self.hits1)):
-                right += (hits * ((1 << _SHARE) - 4) // _PACE - right) >> 2
+                right += (hits.astype(np.int64) * ((1 << _SHARE) - 4) // _PACE - right) >> 2
                 hits[:] = 0
             self._share()
 
@@ -105,7 +106,7 @@ def encode(ids: np.ndarray) -> bytes:
     steps.reshape(-1)[: len(ids)] = symbols
     steps = np.ascontiguousarray(steps.T)
 
-    mixture = _Mixture(blocks)
+    mixture = _Mixture(blocks, len(known))
     low, width = np.zeros(blocks, np.int64), np.full(blocks, 1 << 2 * _WORD)
     owners, words = [], []
     for t in range(min(BLOCK_IDS, len(ids))):
@@ -164,7 +165,7 @@ def decode(frame: bytes, first: int = 0, last: int | None = None) -> np.ndarray:
     coded = coded.astype(np.int64)
 
     count = last - first
-    mixture = _Mixture(count)
+    mixture = _Mixture(count, n_known)
     code, width = coded[place] << _WORD | coded[place + 1], np.full(count, 1 << 2 * _WORD)
     place += 2
     found = np.zeros((BLOCK_IDS if count > 1 else rest, count), np.int64)
@@ -191,12 +192,12 @@ def decode(frame: bytes, first: int = 0, last: int | None = None) -> np.ndarray:
             fine[i] = end[i] if begin is None else end[i] - begin[i]
         code[:n], width[:n] = rest0, fine
         short = np.flatnonzero(width[:n] <= _MASK)
-        code[short] = code[short] << _WORD | coded[place[short]]
+        code[short] = code[short] << _WORD | coded.take(place[short], mode="clip")
         place[short] += 1
         width[short] <<= _WORD
         found[t, :n] = x
         mixture.learn(n, x, hit2, hit1)
-    ids = known[found.T.reshape(-1)[: (count - 1) * BLOCK_IDS + rest]]
+    ids = known.take(found.T.reshape(-1)[: (count - 1) * BLOCK_IDS + rest], mode="clip")  # damaged ids fail below
     raw = ids.tobytes()
     for i in range(count):
         if zlib.crc32(raw[4 * i * BLOCK_IDS : 4 * (i + 1) * BLOCK_IDS]) != sums[first + i]:

@@ -41,11 +41,13 @@ def test_blocks_are_read_alone():
 
 def test_damage_stays_in_its_block():
     ids = np.random.default_rng(2).integers(0, 500, 3 * id_coder.BLOCK_IDS)
-    frame = bytearray(id_coder.encode(ids))
-    frame[-5] ^= 255  # deliberately corrupted for the test
-    with pytest.raises(ValueError, match="block 2"):
-        id_coder.decode(bytes(frame))
-    assert id_coder.decode(bytes(frame), 0, 2).tolist() == ids[: 2 * id_coder.BLOCK_IDS].tolist()
+    whole = id_coder.encode(ids)
+    for at in range(12, 1200, 41):
+        frame = bytearray(whole)
+        frame[-at] ^= 255  # deliberately corrupted for the test
+        with pytest.raises(ValueError, match="block 2"):
+            id_coder.decode(bytes(frame))
+        assert id_coder.decode(bytes(frame), 0, 2).tolist() == ids[: 2 * id_coder.BLOCK_IDS].tolist()
     with pytest.raises(ValueError, match="not a frame"):
         id_coder.decode(b"....." * 9)
 
