@@ -132,10 +132,10 @@ def merge_changes(history: DataFrame, staging: DataFrame, run_ts: dt.datetime, n
     )
 
 
-def merge_rows(history: DataFrame, staged: DataFrame, run_ts: dt.datetime) -> DataFrame:
-    """Only the versions that a merge of the ``staged`` companies opens or closes."""
+def merge_rows(history: DataFrame, staged: DataFrame, run_ts: dt.datetime, next_id: int | None = None) -> DataFrame:
+    """Only the versions that a merge of the ``staged`` companies opens or closes; ids as in :func:`merge_changes`."""
     own = history.join(staged.select("entity_id"), "entity_id", "left_semi")
-    changes = merge_changes(own, staged, run_ts, next_version_id(history))
+    changes = merge_changes(own, staged, run_ts, next_version_id(history) if next_id is None else next_id)
     return changes.where("opened OR NOT is_current").drop("opened")
 
 

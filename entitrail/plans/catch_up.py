@@ -22,6 +22,8 @@ from entitrail.sources.landed import entity_documents, latest_per_key
 from entitrail.sources.tables import TableStore
 
 DAY = dt.timedelta(days=1)
+#: Version ids set aside for each run: more than a merge in 100,000 partitions can use.
+RUN_IDS = 1 << 50
 
 
 def _seen_by(received_at: str, first_ts: dt.datetime, first_run: int) -> Column:
@@ -112,6 +114,8 @@ def _apply_runs(store, elements, responses, first_ts, first_run, runs, mark) ->
     # A run's cursor is saved while the next run works.  After a stop in between, that run is
     # redone from the state before it, and its tables replace those already written.
     history = store.read("entity_history", _tag(first_run))
+    # Counted from the state before all runs, so that a resumed replay gives the same ids.
+    first_id = HI.next_version_id(store.read("entity_history", _tag(0)))
     with ThreadPoolExecutor(3) as side:
         saved = None
         for n in range(first_run, runs):
@@ -121,7 +125,7 @@ def _apply_runs(store, elements, responses, first_ts, first_run, runs, mark) ->
             staged = side.submit(store.upsert, "entity_staging", changed, tag)
             # The first run settles what staging and history disagreed on before; later ones only their own rows.
             merged = staged.result() if n == first_run else changed
-            history = store.upsert("entity_history", HI.merge_rows(history, merged, first_ts + n * DAY), tag)
+            history = store.upsert("entity_history", HI.merge_rows(history, merged, first_ts + n * DAY, first_id + n * RUN_IDS), tag)
             staged.result()
             for written_before in filter(None, (failed, saved)):
                 written_before.result()
