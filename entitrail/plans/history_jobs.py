@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from entitrail import schemas
-from entitrail.operators import checks
+from entitrail.operators import checks, erasure
 from entitrail.operators import history as HI
+from entitrail.operators.bankruptcies import bankruptcy_owners as owners_at_bankruptcy
 from entitrail.operators.demography import monthly_demography
 from entitrail.operators.entities import quarantine
+from entitrail.operators.ownership import ownership_history
 from entitrail.operators.rebuild import rebuild_history, repair_history
 from entitrail.operators.survival import lifetimes, survival_curves
 from entitrail.operators.valid_at import update_versions as versions_at_updates
@@ -25,6 +27,8 @@ UTC = dt.timezone.utc
 MERGE_RUN_TS = dt.datetime(2026, 8, 21, tzinfo=UTC)
 # Instant the point-in-time view is taken at.
 AS_OF_TS = dt.datetime(2026, 6, 30, tzinfo=UTC)
+# Companies removed from the register by then are erased.
+ERASURE_RUN_TS = dt.datetime(2026, 10, 1, tzinfo=UTC)
 
 
 def _hs(spark: SparkSession, data_dir: str):
@@ -163,6 +167,34 @@ def history_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.write("entity_history", rebuild_history(responses))
 
 
+def bankruptcy_owners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Everyone who owned a company when it went bankrupt, directly or through others."""
+    versions = written(rebuild_history(read_landed(spark, data_dir, "entity_responses")), "bankruptcy-versions")
+    edges = written(ownership_history(read_landed(spark, data_dir, "group_documents")), "bankruptcy-edges")
+    return owners_at_bankruptcy(versions, edges)
+
+
+def erase_companies(spark: SparkSession, data_dir: str, store: TableStore, run_ts: dt.datetime = ERASURE_RUN_TS) -> DataFrame:
+    """Write every table that can name a company to ``store`` without the erased ones, and return the history.
+
+    The table ``erased_companies`` lists them.  Running again on the written
+    tables changes nothing.
+    """
+    responses = read_landed(spark, data_dir, "entity_responses")
+    history, staging = _hs(spark, data_dir)
+    erased = store.write("erased_companies", erasure.erased_companies(responses, run_ts))
+    store.write("entity_responses", erasure.erase_bodies(responses, erased, by_company=True))
+    for name in ("search_pages", "group_documents"):
+        store.write(name, erasure.erase_bodies(read_landed(spark, data_dir, name), erased))
+    store.write("entity_staging", erasure.erase_staging(staging, erased))
+    return store.write("entity_history", erasure.erase_history(history, erased, run_ts))
+
+
+def legal_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history after erasing companies that were removed from the register for legal reasons."""
+    return erase_companies(spark, data_dir, TableStore(spark, run_folder(spark, "legal_erasure")))
+
+
 def history_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored history without double open or overlapping versions, written as a new table.
 

@@ -15,6 +15,7 @@ quarantine table and loads the rest.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -124,24 +125,23 @@ def sync_entities(
             raise SyncFailed(
                 f"key {bad[0]['entity_id']!r}: status {bad[0]['status']}, reason {bad[0]['reason']}"
             )
-    else:
-        store.write(
-            "quarantine",
-            unusable.select(
-                "entity_id",
-                "status",
-                "received_at",
-                F.lit(run_ts).cast("timestamp").alias("run_ts"),
-                "reason",
-            ),
-            tag,
-        )
 
     rows = EN.staging_rows(lookups, run_ts).persist()
-    new_staging = store.upsert("entity_staging", rows, tag)
     # Until a store has merged once, staging and history may differ in any company; after that only in these.
     merged_before = any(before is None or t < before for t in store.versions("entity_history"))
-    new_history = store.upsert("entity_history", HI.merge_rows(history, rows if merged_before else new_staging, run_ts), tag)
+    # Each table is written on its own; the cursor follows once all are done.
+    with ThreadPoolExecutor(2) as side:
+        staged = side.submit(store.upsert, "entity_staging", rows, tag)
+        set_aside = None
+        if quarantine:
+            at = F.lit(run_ts).cast("timestamp").alias("run_ts")
+            failed = unusable.select("entity_id", "status", "received_at", at, "reason")
+            set_aside = side.submit(store.write, "quarantine", failed, tag)
+        merged = rows if merged_before else staged.result()
+        new_history = store.upsert("entity_history", HI.merge_rows(history, merged, run_ts), tag)
+        new_staging = staged.result()
+        if set_aside:
+            set_aside.result()
     new_cursor = None
     if write_cursor:
         new_cursor = store.write(
