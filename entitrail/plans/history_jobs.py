@@ -15,6 +15,7 @@ from entitrail.operators.demography import monthly_demography
 from entitrail.operators.entities import quarantine
 from entitrail.operators.ownership import ownership_history
 from entitrail.operators.rebuild import rebuild_history, repair_history
+from entitrail.operators.returned import returned_companies as carried_on
 from entitrail.operators.survival import lifetimes, survival_curves
 from entitrail.operators.valid_at import update_versions as versions_at_updates
 from entitrail.plans.feed_jobs import FEED_UPDATES_SQL
@@ -174,6 +175,11 @@ def bankruptcy_owners(spark: SparkSession, data_dir: str) -> DataFrame:
     return owners_at_bankruptcy(versions, edges)
 
 
+def returned_companies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deleted companies that seem to carry on under a new number."""
+    return carried_on(read_landed(spark, data_dir, "entity_responses"))
+
+
 def erase_companies(spark: SparkSession, data_dir: str, store: TableStore, run_ts: dt.datetime = ERASURE_RUN_TS) -> DataFrame:
     """Write every table that can name a company to ``store`` without the erased ones, and return the history.
 
