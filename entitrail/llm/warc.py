@@ -30,6 +30,8 @@ from entitrail.session import run_folder, written
 LEAST_SHARED = 1000
 #: Index entries in a compressed block.
 BLOCK = 1000
+#: Compressed bytes of records that one task reads back.
+TASK_BYTES = 128 << 20
 _GZIP = 31  # window size of zlib that makes it write and read gzip members
 
 
@@ -49,29 +51,31 @@ def _member(data: bytes) -> bytes:
 
 
 def warc_record(page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None) -> bytes:
-    """One WARC 1.1 record.  A revisit names the record that has its payload and carries none."""
+    """One WARC 1.1 record with its HTTP head.  A revisit names the record that has its payload and carries none."""
     fields = {
         "WARC-Type": "response" if refers_to is None else "revisit",
         "WARC-Record-ID": f"<urn:page:{page_id}>",
         "WARC-Date": "1970-01-01T00:00:00Z",
         "WARC-Target-URI": " ".join((url or "").split()),
         "WARC-Payload-Digest": f"sha1:{digest}",
-        "Content-Type": "text/html",
+        "Content-Type": "application/http; msgtype=response",
     }
-    if refers_to is not None:
-        payload = b""
+    block = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
+    if refers_to is None:
+        block += payload
+    else:
         fields["WARC-Refers-To"] = f"<urn:page:{refers_to}>"
         fields["WARC-Profile"] = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-    fields["Content-Length"] = str(len(payload))
+    fields["Content-Length"] = str(len(block))
     head = "WARC/1.1\r\n" + "".join(f"{k}: {v}\r\n" for k, v in fields.items()) + "\r\n"
-    return head.encode() + payload + b"\r\n\r\n"
+    return head.encode() + block + b"\r\n\r\n"
 
 
 def read_record(data: bytes) -> tuple[dict[str, str], bytes]:
     """The header fields and payload of one compressed record."""
     head, _, rest = zlib.decompress(data, _GZIP).partition(b"\r\n\r\n")
     fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
-    return fields, rest[: int(fields["Content-Length"])]
+    return fields, rest[: int(fields["Content-Length"])].partition(b"\r\n\r\n")[2]
 
 
 def _open(folder: str) -> tuple[fs.FileSystem, str]:
@@ -182,11 +186,13 @@ class CaptureReader:
         return read_record(self._bytes(*block[e][2:]))
 
 
-def read_captures(wanted: DataFrame, folder: str, files: list[tuple]) -> DataFrame:
+def read_captures(wanted: DataFrame, folder: str, files: list[tuple], n_bytes: int) -> DataFrame:
     """Look up ``k`` (URL key), ``i`` (page id) rows and give what their records say.
 
     ``payload_bytes`` and ``payload_digest`` are taken from the bytes read;
     for a revisit they are null and ``refers_to`` has the id of the response.
+    ``n_bytes`` is the size of the wanted records; the rows are far smaller, so
+    it decides how many tasks share the work.
     """
 
     def read(parts: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -205,7 +211,8 @@ def read_captures(wanted: DataFrame, folder: str, files: list[tuple]) -> DataFra
             yield pa.RecordBatch.from_arrays([pa.array([r[n] for r in rows], t) for n, t in enumerate(kinds)], names)
 
     names = ["page_id", "record_type", "refers_to", "payload_bytes", "payload_digest"]
-    near = wanted.select("k", "i").repartitionByRange("k", "i").sortWithinPartitions("k", "i")
+    tasks = max(wanted.sparkSession.sparkContext.defaultParallelism, -(-n_bytes // TASK_BYTES))
+    near = wanted.select("k", "i").repartitionByRange(tasks, "k", "i").sortWithinPartitions("k", "i")
     return near.mapInArrow(read, "page_id long, record_type string, refers_to long, payload_bytes long, payload_digest string")
 
 
@@ -230,7 +237,8 @@ def archived_pages(pages: DataFrame, id_col: str = "page_id", url_col: str = "ur
     refers_to = F.when(F.col("id") != F.col("latest"), F.col("latest")).alias("refers_to")
     folder = run_folder(pages.sparkSession, "archives")
     entries = write_archives(rows.join(latest, "digest", "left").select("id", "url", "payload", "digest", refers_to), folder)
-    found = written(read_captures(entries, folder, write_index(entries, folder)), "captures")
+    n_bytes = entries.agg(F.sum("l")).first()[0] or 0
+    found = written(read_captures(entries, folder, write_index(entries, folder), n_bytes), "captures")
     stored = found.where("record_type = 'response' and page_id is not null").select(
         F.col("page_id").alias("refers_to"), F.col("payload_bytes").alias("b"), F.col("payload_digest").alias("d")
     )

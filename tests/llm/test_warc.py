@@ -32,6 +32,17 @@ def test_lookup_in_small_blocks(spark, tmp_path):
     assert read("example,a)/0", 1) is None and read("", None) is None and read("zz", 5) is None
 
 
+def test_records_are_http_responses():
+    for refers_to, payload in ((None, b"<p>\r\n\r\n</p>"), (7, b"")):
+        record = warc.warc_record(1, "http://a.example/", b"<p>\r\n\r\n</p>", "d", refers_to)
+        head, http, body = record.split(b"\r\n\r\n", 2)
+        assert b"\r\nContent-Type: application/http; msgtype=response\r\n" in head + b"\r\n"
+        assert http.startswith(b"HTTP/1.1 200 OK\r\n") and http.endswith(b"\r\nContent-Length: 11")
+        assert f"\r\nContent-Length: {len(http) + 4 + len(payload)}".encode() in head
+        assert body == payload + b"\r\n\r\n"
+        assert warc.read_record(warc._member(record))[1] == payload
+
+
 def test_key_reverses_the_host():
     assert warc.url_key("https://blog.Example.com/en/1?x=2#top") == "com,example,blog)/en/1?x=2"
 
