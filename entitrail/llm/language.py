@@ -115,25 +115,25 @@ def _clusters(vectors: np.ndarray, k: int, rounds: int = 12) -> tuple[np.ndarray
 
 
 def fit(labelled: DataFrame, fitted: int = FITTED, clusters: int = CLUSTERS) -> LanguageModel:
-    """Learn from ``id``, ``text``, ``lang`` rows; those without a letter or a language teach nothing.
+    """Learn from ``text``, ``lang`` rows; those without a letter or a language teach nothing.
 
     Document frequencies count every row.  Clusters are fitted on about
-    ``fitted`` texts of each language, chosen by a hash of id and text.
+    ``fitted`` different texts of each language, chosen by a hash of the text.
     """
     known = labelled.where("lang is not null").where(F.col("text").rlike(r"\p{L}"))
     df, n = _document_frequencies(known)
     idf = np.log((1 + n) / (1 + df))
     # One row per language, so small enough for every task to have.
-    sizes = known.groupBy("lang").agg(F.count(F.lit(1)).alias("size"))
-    chosen = F.pmod(F.xxhash64("id", "text"), F.lit(1 << 30)) < F.lit(fitted * (1 << 30)) / F.col("size")
+    sizes = known.groupBy("lang").agg(F.approx_count_distinct("text").alias("size"))
+    chosen = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < F.lit(fitted * (1 << 30)) / F.col("size")
 
     def cluster(texts: pd.DataFrame) -> pd.DataFrame:
-        texts = texts.sort_values(["id", "text"]).head(2 * fitted)
+        texts = texts.sort_values("text").head(2 * fitted)
         centres, least = _clusters(np.stack([_vector(t, idf) for t in texts.text]), clusters)
         return pd.DataFrame({"lang": texts.lang.iloc[0], "centre": [c.astype("<f4").tobytes() for c in centres], "least": least})
 
     rows = (
-        known.join(F.broadcast(sizes), "lang").where(chosen).select("id", "text", "lang").groupBy("lang")
+        known.join(F.broadcast(sizes), "lang").where(chosen).select("text", "lang").distinct().groupBy("lang")
         .applyInPandas(cluster, "lang string, centre binary, least double").collect()
     )
     rows = sorted(rows, key=lambda r: (r.lang, bytes(r.centre)))

@@ -79,7 +79,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents").withColumn(
         "held_out", F.crc32(F.col("doc_id").cast("string")) % 3 == 1
     )
-    model = language.fit(docs.where(~F.col("held_out")).select(F.col("doc_id").alias("id"), "text", "lang"))
+    model = language.fit(docs.where(~F.col("held_out")).select("text", "lang"))
     return language.predict(docs, model, ["doc_id", "held_out"])
 
 

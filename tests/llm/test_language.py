@@ -16,6 +16,16 @@ def test_held_out_accuracy(spark, data_root):
     assert n > 250 and right >= 0.98 * n
 
 
+def test_neither_ids_nor_copies_change_the_model(spark):
+    rows = [(t, lang) for i in range(20) for t, lang in ((f"ein haus und der hund {i}", "de"), (f"the house and a dog {i}", "en"))]
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    # All copies of one text are chosen together, and count once.
+    copied = docs.unionByName(spark.createDataFrame([rows[0]] * 400, docs.schema)).repartition(3)
+    models = [language.fit(d, fitted=10, clusters=2) for d in (docs, docs.repartition(5), copied)]
+    assert (models[0].centroids == models[1].centroids).all()
+    assert len(models[2].centroids) == len(models[0].centroids) == 4
+
+
 def test_odd_rows(spark):
     rows = [(i, t, lang) for i, (t, lang) in enumerate([("ein haus und der hund", "de"), ("the house and a dog", "en")] * 9)]
     rows += [(90, None, "de"), (91, "123 !", "en"), (None, "und der hund", None), (3, "", "fr")]
