@@ -66,7 +66,8 @@ def near_pairs(prints: DataFrame, max_bits: int = 3) -> DataFrame:
     right = index.where("bit is null or not bit").select("cut", "rest", F.col("print").alias("b"))
     near = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits
     once = (F.col("cut") % 64 != _WHOLE) | (F.col("a") < F.col("b"))
-    pairs = left.join(right, ["cut", "rest"]).where(near & once)
+    # The index has 66 rows a number, but Spark takes it to be as small as the numbers and would broadcast it.
+    pairs = left.hint("merge").join(right, ["cut", "rest"]).where(near & once)
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 

@@ -3,6 +3,7 @@
 import random
 
 import xxhash
+from pyspark.sql import functions as F
 
 from entitrail.llm.simhash import drop_near_duplicates, fingerprint, near_duplicates, near_pairs
 
@@ -66,3 +67,9 @@ def test_odd_rows(spark):
     ]
     assert sorted(r.print for r in drop_near_duplicates(rows).collect()) == [2, 3]
     assert near_duplicates(rows.limit(0)).count() == 0
+
+
+def test_no_index_is_broadcast(spark):
+    prints = spark.range(50).select(F.xxhash64("id").alias("print"))
+    plan = near_pairs(prints)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
