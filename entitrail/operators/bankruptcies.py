@@ -37,11 +37,12 @@ def bankruptcy_owners(versions: DataFrame, edges: DataFrame) -> DataFrame:
     ``versions`` are company versions and ``edges`` ownership edges, both with
     ``valid_from`` and ``valid_to``.  The search climbs one level a round for all
     bankruptcies together and keeps only owners not met before, so it ends on
-    rings too.  Each round is checkpointed.
+    rings too.  Each round is checkpointed, and joined without a broadcast, which
+    would collect all edges at the driver in every round.
     """
     work_root(edges.sparkSession)
     others = edges.where(F.col("parent_id") != F.col("child_id"))
-    held = others.select("parent_id", F.col("child_id").alias("owner_id"), "valid_from", "valid_to")
+    held = others.select("parent_id", F.col("child_id").alias("owner_id"), "valid_from", "valid_to").hint("merge")
 
     def above(owners: DataFrame) -> DataFrame:
         return owners.join(held, "owner_id").where(_valid_then())
@@ -53,7 +54,7 @@ def bankruptcy_owners(versions: DataFrame, edges: DataFrame) -> DataFrame:
         level += 1
         met = reduce(DataFrame.unionByName, found)
         step = above(newest).select(*_EVENT, F.col("parent_id").alias("owner_id")).distinct()
-        newest = step.join(met, [*_EVENT, "owner_id"], "left_anti").withColumn("level", F.lit(level)).checkpoint()
+        newest = step.join(met.hint("merge"), [*_EVENT, "owner_id"], "left_anti").withColumn("level", F.lit(level)).checkpoint()
         found = [*found, newest] if len(found) < _PARTS else [met.checkpoint(), newest]
 
     owners = reduce(DataFrame.unionByName, found).where("level > 0")

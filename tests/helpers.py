@@ -2,6 +2,7 @@
 
 import datetime as dt
 import json
+from contextlib import contextmanager
 
 from entitrail import schemas
 
@@ -49,3 +50,13 @@ def data_folder(spark, folder, **tables):
         df = tables.get(name, spark.createDataFrame([], schema))
         df.coalesce(1).write.parquet(f"{folder}/{name}.parquet")
     return str(folder)
+
+
+@contextmanager
+def no_broadcasts(spark):
+    """Makes every query fail that broadcasts a table."""
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "1b")
+    try:
+        yield
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")

@@ -4,7 +4,7 @@ import random
 
 from entitrail import schemas
 from entitrail.operators.bankruptcies import bankruptcy_owners
-from tests.helpers import at, rows_of, ts
+from tests.helpers import at, no_broadcasts, rows_of, ts
 
 EDGES = "parent_id STRING, child_id STRING, valid_from TIMESTAMP, valid_to TIMESTAMP"
 
@@ -61,7 +61,8 @@ def test_owners_equal_a_plain_walk(spark):
             want.append((company, ts(day(when)), owner, level, top, name))
     history = spark.createDataFrame([version(*v) for v in versions], schemas.HISTORY)
     held = spark.createDataFrame([(p, c, at(day(s)), e and at(day(e))) for p, c, s, e in edges], EDGES)
-    got = bankruptcy_owners(history, held)
+    with no_broadcasts(spark):
+        got = bankruptcy_owners(history, held)
     assert len(want) > 30
     assert sorted(rows_of(got), key=str) == sorted(want, key=str)
     assert bankruptcy_owners(history.limit(0), held).count() == 0
