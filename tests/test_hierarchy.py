@@ -10,7 +10,7 @@ import pytest
 
 from entitrail import schemas
 from entitrail.operators import hierarchy as H
-from tests.helpers import rows_of
+from tests.helpers import no_broadcasts, rows_of
 
 EDGES = [
     ("R1", "A", "100%"), ("R1", "B", "35 %"), ("B", "C", "17.5%"), ("A", "C", "33,5%"),
@@ -133,3 +133,11 @@ def test_reachability_survives_many_diamonds(spark):
     edges = spark.createDataFrame(rows, "parent_id string, child_id string, basis string")
     assert rows_of(H.rootless_nodes(edges)) == [("ring1",), ("ring2",)]
     assert H.reachable_pairs(edges).where("root_id = 'n00'").count() == 91
+
+
+def test_rounds_broadcast_nothing(spark, edges):
+    few = edges.where("parent_id NOT LIKE 'L%'")
+    with no_broadcasts(spark):
+        traced = H.trace_paths(few)
+        assert traced.count() > H.reachable_pairs(few).count() > 0
+        assert H.dropped_cycle_steps(traced, few).count() > 0
