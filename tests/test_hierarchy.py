@@ -141,3 +141,10 @@ def test_rounds_broadcast_nothing(spark, edges):
         traced = H.trace_paths(few)
         assert traced.count() > H.reachable_pairs(few).count() > 0
         assert H.dropped_cycle_steps(traced, few).count() > 0
+
+
+def test_reach_is_estimated_one_company_at_a_time(spark):
+    pair = spark.createDataFrame([("A", "B", "50%")], schemas.EDGES)
+    for reach in (H.approx_group_reach(pair), H.reach_with_estimate(pair)):
+        plan = reach._jdf.queryExecution().executedPlan().toString()
+        assert "SortAggregate" in plan and "HashAggregate" not in plan
