@@ -80,7 +80,6 @@ def catch_up_daily(
         run = sync_entities(
             store, elements, responses, first_ts + n * DAY, page_size=None, quarantine=True, tag=_tag(n), before=_tag(n)
         )
-        run.release()
         # Without a mark there may be nothing to save; the run is done all the same.
         cursor, n = run.cursor, n + 1
         mark, _ = FD.cursor_mark(cursor)

@@ -9,6 +9,7 @@ import os
 import pytest
 
 from entitrail import schemas
+from entitrail.plans.sync import sync_entities
 from entitrail.sources.tables import TableStore
 from entitrail.streaming import landed_stream as LS
 from tests.helpers import at, feed_page, landed, rows_of
@@ -64,6 +65,20 @@ def test_feed_stream_takes_each_update_once(spark, tmp_path, feed_landing):
     assert rows_of(store.read("load_cursor"), "last_id") == [(7,)]
 
 
+def test_a_small_batch_is_worked_on_in_few_tasks(spark, tmp_path, feed_landing):
+    store = seeded(spark, tmp_path)
+    responses = landed(spark, [(n, 200, company(n, "First"), "2026-09-01 09:00:00") for n in (A, B)])
+    partitions = []
+
+    def apply(batch, batch_id):
+        page = LS.take_updates(batch.repartition(2), 4)
+        run = sync_entities(store, None, responses, at("2026-09-05 00:00:00"), page_size=None, quarantine=True, page=page)
+        partitions.append((page.rdd.getNumPartitions(), run.page.rdd.getNumPartitions(), run.rows.rdd.getNumPartitions()))
+
+    LS.run_stream(LS.landed_stream(spark, feed_landing, None), apply, str(tmp_path / "ckpt"), "partitions")
+    assert partitions == [(1, 1, 1)]
+
+
 def test_history_stream_replay_equals_clean_run(spark, tmp_path, feed_landing):
     responses = landed(spark, [
         (A, 200, company(A, "Første"), "2026-09-01 12:00:00"),
