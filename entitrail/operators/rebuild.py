@@ -25,7 +25,10 @@ def company_states(responses: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     A 410 is a deleted state of the number asked for.  Of several states of one
     company at one instant, the greatest by request key, status and body counts.
     """
-    docs = entity_documents(responses).where(F.col("reason").isNull() & F.col("status").isin(200, 410))
+    parsed = entity_documents(responses.where(F.col("status").isin(200, 410)))
+    # A condition on the parsed document itself would be tested before it, parsing the body again for each field it reads.
+    once = F.explode(F.array(F.struct("doc", "reason"))).alias("parsed")
+    docs = parsed.select("request_key", "status", "received_at", "body", once).select("*", "parsed.*").where("parsed.reason IS NULL")
     d = F.col("doc")
     data = {c: col for c, col in zip(_DATA, document_columns(d))}
     rows = docs.select(

@@ -5,7 +5,7 @@ import random
 
 from entitrail import schemas
 from entitrail.operators.history import integrity
-from entitrail.operators.rebuild import rebuild_history, repair_history
+from entitrail.operators.rebuild import company_states, rebuild_history, repair_history
 from tests.helpers import at, landed, rows_of, ts
 
 A = "812345670"
@@ -67,3 +67,10 @@ def test_repair_leaves_no_issue_and_is_final(spark):
     again = repair_history(once)
     assert again.where("removed").count() == 0
     assert rows_of(again.drop("removed"), *once.columns) == rows_of(once)
+
+
+def test_a_body_is_parsed_only_once(spark, capsys):
+    company_states(landed(spark, [(A, 200, lookup("First"), "2026-09-01 09:00:00")])).explain("extended")
+    plan = capsys.readouterr().out.split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
+    # The text is written twice, for the object and for the length of its list, but in one step, which shares it.
+    assert plan.count("from_json(") == 2
