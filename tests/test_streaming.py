@@ -104,6 +104,20 @@ def test_history_stream_replay_equals_clean_run(spark, tmp_path, feed_landing):
     assert names == [(A, "Første"), (A, "Nytt navn"), (B, "Andre")]
 
 
+def test_two_streams_of_a_job_run_at_once(spark, tmp_path, feed_landing):
+    responses = landed(spark, [(n, 200, company(n, "First"), "2026-09-01 09:00:00") for n in (A, B)])
+    inner = []
+
+    def start_another(batch_id, day):
+        if not inner:
+            store = seeded(spark, tmp_path / "inner")
+            inner.append(rows_of(LS.history_stream(spark, feed_landing, store, responses, str(tmp_path / "c1"))))
+
+    store = seeded(spark, tmp_path / "outer")
+    outer = rows_of(LS.history_stream(spark, feed_landing, store, responses, str(tmp_path / "c2"), 1, start_another))
+    assert len(outer) == 2 and inner == [outer]
+
+
 def test_stream_quarantine_lists_keys_of_every_batch(spark, tmp_path, feed_landing):
     responses = landed(spark, [
         (A, 200, "<html>", "2026-09-01 12:00:00"),
